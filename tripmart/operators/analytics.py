@@ -84,14 +84,36 @@ def attach_vendor_name(fact: DataFrame, vendors: DataFrame, max_broadcast_rows:
     return joined.drop("vendor_id")
 
 
-def trips_by_vendor(joined: DataFrame) -> DataFrame:
-    """Trips per vendor name, most first; every unnamed code merges under 'Unknown'."""
-    return joined.groupBy("vendor_name").agg(trip_count()).orderBy(F.col("trip_count").desc())
+def trips_per_vendor_code(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("VendorID").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def vendor_revenue_by_month(joined: DataFrame) -> DataFrame:
-    return joined.groupBy("vendor_name", "pickup_month").agg(
-        trip_count(), exact_sum_2dp("total_amount").alias("revenue"))
+def trips_by_vendor(fact: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Trips per vendor name, most first; every unnamed code merges under 'Unknown'.
+
+    The same result as counting the rows of :func:`attach_vendor_name`, but
+    the fact is first counted per vendor code, so the join with the dimension
+    sees one row per code instead of one per trip, and nothing is broadcast.
+    """
+    per_code = trips_per_vendor_code(fact)
+    named = per_code.join(vendors, per_code["VendorID"] == vendors["vendor_id"], "inner")
+    return (named.groupBy("vendor_name").agg(F.sum("trips").alias("trip_count"))
+            .orderBy(F.col("trip_count").desc()))
+
+
+def vendor_revenue_by_month(fact: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Trips and revenue per vendor name and pickup month, through the vendor dimension.
+
+    Counts and exact decimal sums are taken per (vendor code, month) before
+    the join and added up per name after it; exact sums make that regrouping
+    lossless.
+    """
+    per_code = fact.groupBy("VendorID", "pickup_month").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(exact_decimal("total_amount")).alias("amount"))
+    named = per_code.join(vendors, per_code["VendorID"] == vendors["vendor_id"], "inner")
+    return named.groupBy("vendor_name", "pickup_month").agg(
+        F.sum("trips").alias("trip_count"),
+        F.round(F.sum("amount"), 2).cast(T.DoubleType()).alias("revenue"))
 
 
 def payment_mix_by_month(fact: DataFrame) -> DataFrame:

@@ -43,8 +43,12 @@ def dim_payment(curated: DataFrame, *keep: str) -> DataFrame:
 
 def dim_vendor(curated: DataFrame, *keep: str) -> DataFrame:
     """Distinct vendor codes with their provider names."""
-    keys = curated.select(F.col("VendorID").alias("vendor_id"), *keep).distinct()
-    return keys.withColumn("vendor_name", vendor_name("vendor_id"))
+    return name_vendors(curated.select(F.col("VendorID").alias("vendor_id"), *keep).distinct())
+
+
+def name_vendors(codes: DataFrame) -> DataFrame:
+    """Vendor members from a frame of distinct ``vendor_id`` codes, with their names."""
+    return codes.withColumn("vendor_name", vendor_name("vendor_id"))
 
 
 def dim_location(curated: DataFrame, *keep: str) -> DataFrame:

@@ -41,11 +41,17 @@ def fact_vendor_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.trips_by_vendor(fact_vendor_join(spark, data_dir))
+    """Trips per vendor name. The vendor dimension is named from the same
+    per-code counts the report joins it with (their codes are already
+    distinct), so Spark reuses one aggregation and scans the trips once."""
+    fact = fact_trips(spark, data_dir)
+    per_code = analytics.trips_per_vendor_code(fact)
+    return analytics.trips_by_vendor(fact, star.name_vendors(per_code.select(F.col("VendorID").alias("vendor_id"))))
 
 
 def vendor_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.vendor_revenue_by_month(fact_vendor_join(spark, data_dir))
+    curated = curated_trips(spark, data_dir)
+    return analytics.vendor_revenue_by_month(star.fact_trip(curated), star.dim_vendor(curated))
 
 
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

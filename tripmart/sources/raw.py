@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,28 +60,30 @@ def conform(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA,
     Names match exactly, after ``renames``. Integers narrow to ``int`` with
     out-of-range values becoming NULL; doubles become integers only when they
     hold a whole number in range (NaN becomes NULL). Other values, text
-    included, pass unchanged; a column the layout lacks is NULL.
+    included, pass unchanged; a column the layout lacks is NULL. The whole
+    projection is one SQL select list, evaluated on the executors.
     """
     source = {renames.get(c, c): c for c in df.columns}
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
+    exprs = []
     for field in schema.fields:
         src = source.get(field.name)
+        sql_type = field.dataType.simpleString()
         if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            value = f"CAST(NULL AS {sql_type})"
         else:
-            cols.append(_convert(F.col(f"`{src}`"), types[src], field.dataType).alias(field.name))
-    return df.select(*cols)
+            value = _convert_sql(f"`{src}`", types[src], field.dataType)
+        exprs.append(f"{value} AS `{field.name}`")
+    return df.selectExpr(*exprs)
 
 
-def _convert(c: Column, src: T.DataType, dst: T.DataType) -> Column:
+def _convert_sql(c: str, src: T.DataType, dst: T.DataType) -> str:
     if src == dst:
         return c
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     if isinstance(dst, integral) and isinstance(src, (T.FloatType, T.DoubleType)):
-        whole = ~F.isnan(c) & (c % 1 == 0)
-        return F.when(whole, c.try_cast(dst))
-    return c.try_cast(dst)
+        return f"CASE WHEN NOT isnan({c}) AND {c} % 1 = 0 THEN try_cast({c} AS {dst.simpleString()}) END"
+    return f"try_cast({c} AS {dst.simpleString()})"
 
 
 def unify_layouts(layouts: Mapping[str, DataFrame], required=REQUIRED_COLUMNS,
