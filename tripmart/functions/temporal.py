@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.schema import DROPOFF, PICKUP
 
 
-def trip_duration_minutes(pickup: str | Column = PICKUP, dropoff: str | Column = DROPOFF) -> Column:
+def trip_duration_minutes(pickup: str = PICKUP, dropoff: str = DROPOFF) -> Column:
     """Minutes between two meter readings, from whole seconds.
 
     Each reading loses its fraction of a second before the subtraction, so
@@ -21,26 +21,32 @@ def trip_duration_minutes(pickup: str | Column = PICKUP, dropoff: str | Column =
     08:00:00.9 is zero. The result is unrounded, negative when the dropoff
     comes first, and NULL when either reading is NULL.
     """
-    seconds = F.unix_timestamp(_col(dropoff)) - F.unix_timestamp(_col(pickup))
-    return seconds / F.lit(60)
+    return F.expr(trip_duration_minutes_sql(pickup, dropoff))
 
 
-def calendar_columns(ts: str | Column = PICKUP, prefix: str = "pickup") -> dict[str, Column]:
-    """Year, month (1-12), hour (0-23) and weekday (1 = Sunday .. 7 = Saturday)."""
-    c = _col(ts)
+def trip_duration_minutes_sql(pickup: str = PICKUP, dropoff: str = DROPOFF) -> str:
+    """:func:`trip_duration_minutes` as Spark SQL text."""
+    return f"(unix_timestamp(`{dropoff}`) - unix_timestamp(`{pickup}`)) / 60"
+
+
+def calendar_sql(ts: str = PICKUP, prefix: str = "pickup") -> dict[str, str]:
+    """Year, month (1-12), hour (0-23) and weekday (1 = Sunday .. 7 = Saturday), as SQL text."""
     return {
-        f"{prefix}_year": F.year(c),
-        f"{prefix}_month": F.month(c),
-        f"{prefix}_hour": F.hour(c),
-        f"{prefix}_weekday": F.dayofweek(c),
+        f"{prefix}_year": f"year(`{ts}`)",
+        f"{prefix}_month": f"month(`{ts}`)",
+        f"{prefix}_hour": f"hour(`{ts}`)",
+        f"{prefix}_weekday": f"dayofweek(`{ts}`)",
     }
 
 
-def in_period(ts: str | Column, year: str | Column, month: str | Column) -> Column:
-    """True when the wall-clock year and month of ``ts`` equal the given period."""
-    c = _col(ts)
-    return (F.year(c) == _col(year)) & (F.month(c) == _col(month))
+def calendar_columns(ts: str = PICKUP, prefix: str = "pickup") -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in calendar_sql(ts, prefix).items()}
+
+
+def in_period_sql(ts: str, year: str, month: str) -> str:
+    """True when the wall-clock year and month of ``ts`` equal the given period, as SQL text."""
+    return f"year(`{ts}`) = `{year}` AND month(`{ts}`) = `{month}`"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def in_period(ts: str, year: str, month: str) -> Column:
+    return F.expr(in_period_sql(ts, year, month))

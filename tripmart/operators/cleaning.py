@@ -19,40 +19,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.temporal import in_period, trip_duration_minutes
+from tripmart.functions.temporal import in_period_sql, trip_duration_minutes
 from tripmart.schema import DROPOFF, PICKUP
 
 
+# The cleaning rules, in the order they are checked: the name a row that breaks
+# a rule is tagged with, and the rule as a Spark SQL predicate.
+RULES = (
+    ("fare_not_positive", "fare_amount > 0"),
+    ("distance_not_positive", "trip_distance > 0"),
+    ("timestamp_missing", f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL"),
+    ("not_chronological", f"{DROPOFF} > {PICKUP}"),
+    ("outside_period", in_period_sql(PICKUP, "batch_year", "batch_month")),
+)
+RULE_NAMES = tuple(name for name, _ in RULES)
+_RULE = dict(RULES)
+
+
 def positive_fare() -> Column:
-    return F.col("fare_amount") > 0
+    return F.expr(_RULE["fare_not_positive"])
 
 
 def positive_distance() -> Column:
-    return F.col("trip_distance") > 0
+    return F.expr(_RULE["distance_not_positive"])
 
 
 def timestamps_present() -> Column:
-    return F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()
+    return F.expr(_RULE["timestamp_missing"])
 
 
 def chronological() -> Column:
-    return F.col(DROPOFF) > F.col(PICKUP)
+    return F.expr(_RULE["not_chronological"])
 
 
 def within_batch_period() -> Column:
-    return in_period(PICKUP, "batch_year", "batch_month")
-
-
-# The cleaning rules, in the order they are checked, with the name a row that
-# breaks each one is tagged with.
-RULES = (
-    ("fare_not_positive", positive_fare),
-    ("distance_not_positive", positive_distance),
-    ("timestamp_missing", timestamps_present),
-    ("not_chronological", chronological),
-    ("outside_period", within_batch_period),
-)
-RULE_NAMES = tuple(name for name, _ in RULES)
+    return F.expr(_RULE["outside_period"])
 
 
 def filter_positive_fare(raw: DataFrame) -> DataFrame:
@@ -77,10 +78,7 @@ def filter_period(raw: DataFrame) -> DataFrame:
 
 def valid_trip() -> Column:
     """The conjunction of all rules; NULL (unknown) where a rule is NULL."""
-    cond = None
-    for _, rule in RULES:
-        cond = rule() if cond is None else cond & rule()
-    return cond
+    return F.expr(" AND ".join(f"({rule})" for _, rule in RULES))
 
 
 def is_valid_trip() -> Column:
@@ -90,11 +88,8 @@ def is_valid_trip() -> Column:
 
 def first_broken_rule() -> Column:
     """Name of the first rule a row breaks, or NULL for a row cleaning keeps."""
-    expr = None
-    for name, rule in RULES:
-        broken = ~F.coalesce(rule(), F.lit(False))
-        expr = F.when(broken, F.lit(name)) if expr is None else expr.when(broken, F.lit(name))
-    return expr
+    cases = " ".join(f"WHEN NOT coalesce(({rule}), false) THEN '{name}'" for name, rule in RULES)
+    return F.expr(f"CASE {cases} END")
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:

@@ -10,32 +10,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.numeric import ratio, round2
-from tripmart.functions.temporal import calendar_columns, trip_duration_minutes
+from tripmart.functions.temporal import calendar_columns, calendar_sql, trip_duration_minutes
 from tripmart.schema import DROPOFF, PICKUP
 
 
-def revenue_per_mile(fare: str = "fare_amount", distance: str = "trip_distance") -> Column:
+def revenue_per_mile_sql(fare: str = "fare_amount", distance: str = "trip_distance") -> str:
     """Fare per metered mile to 2 places; NULL for a zero or NULL distance."""
-    return round2(ratio(fare, distance))
+    return f"round(try_divide(`{fare}`, `{distance}`), 2)"
+
+
+def avg_speed_mph_sql(distance: str = "trip_distance", minutes: str = "trip_duration_minutes") -> str:
+    """Miles per hour to 2 places when the trip lasted more than 0 minutes, else NULL.
+
+    Divided in this order: distance / (minutes / 60).
+    """
+    return f"round(CASE WHEN `{minutes}` > 0 THEN `{distance}` / (`{minutes}` / 60) END, 2)"
+
+
+def revenue_per_mile(fare: str = "fare_amount", distance: str = "trip_distance") -> Column:
+    return F.expr(revenue_per_mile_sql(fare, distance))
 
 
 def avg_speed_mph(distance: str = "trip_distance", minutes: str = "trip_duration_minutes") -> Column:
-    """Miles per hour to 2 places when the trip lasted more than 0 minutes, else NULL."""
-    m = F.col(minutes)
-    return round2(F.when(m > 0, F.col(distance) / (m / F.lit(60))))
+    return F.expr(avg_speed_mph_sql(distance, minutes))
+
+
+def feature_sql() -> dict[str, str]:
+    sql = calendar_sql(PICKUP, "pickup")
+    sql["revenue_per_mile"] = revenue_per_mile_sql()
+    sql["avg_speed_mph"] = avg_speed_mph_sql()
+    return sql
 
 
 def feature_columns() -> dict[str, Column]:
-    cols = calendar_columns(PICKUP, "pickup")
-    cols["revenue_per_mile"] = revenue_per_mile()
-    cols["avg_speed_mph"] = avg_speed_mph()
-    return cols
+    return {name: F.expr(sql) for name, sql in feature_sql().items()}
 
 
 def enrich_trips(processed: DataFrame) -> DataFrame:
     """Processed trips plus calendar fields, ``revenue_per_mile`` and ``avg_speed_mph``."""
-    return processed.withColumns(feature_columns())
+    return processed.selectExpr("*", *[f"{sql} AS {name}" for name, sql in feature_sql().items()])
 
 
 def trip_duration(raw: DataFrame) -> DataFrame:
