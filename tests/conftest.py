@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+from tripmart.session import RECOMMENDED_CONF
+
 
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01, sf0.1 and odd; it must be given."""
@@ -27,7 +29,7 @@ def spark(tmp_path_factory):
                .appName("tripmart-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true")
+               .config(map=RECOMMENDED_CONF)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):

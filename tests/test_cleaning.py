@@ -147,3 +147,16 @@ def test_repeated_row_stays_in_fact_and_once_in_dimensions(spark):
     assert star.fact_trip(curated).count() == 2
     for build in (star.dim_date, star.dim_payment, star.dim_vendor, star.dim_location):
         assert build(curated).count() == 1
+
+
+def test_cleaning_is_idempotent(spark):
+    raw = raw_frame(spark, raw_row(), raw_row(fare_amount=NAN), raw_row(trip_distance=0.0), raw_row())
+    once = cleaning.clean_trips(raw)
+    twice = cleaning.clean_trips(once.drop("trip_duration_minutes"))
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+
+
+def test_row_level_vendor_join_broadcasts_a_counted_dimension(spark):
+    curated = features.enrich_trips(cleaning.clean_trips(raw_frame(spark, raw_row(), raw_row(VendorID=2))))
+    joined = attach_vendor_name(star.fact_trip(curated), star.dim_vendor(curated))
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()

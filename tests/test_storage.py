@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import at, raw_frame, raw_row
-from tripmart.operators import star
+from tripmart.operators import audits, star
 from tripmart.plans import backfill, ingest, publish, warehouse
 from tripmart.schema import DIMENSIONS, RAW_TRIP_SCHEMA
 from tripmart.sources import jdbc, lake
-from tripmart.sources.raw import conform, unify_layouts
+from tripmart.sources.raw import unify_layouts
 
 
 def files_under(path):
@@ -69,6 +69,33 @@ def test_rebuilding_changes_neither_fact_nor_consolidated_dimensions(spark, tmp_
             for n in DIMENSIONS} == {n: 2 * c for n, c in stored.items()}
 
 
+def test_stored_stage_counts_agree(spark, tmp_path):
+    root = str(tmp_path)
+    raw = raw_frame(spark, raw_row(), raw_row(), raw_row(fare_amount=0.0))
+    warehouse.build_periods(raw, root, [(2024, 1)])
+    stages = {"raw": raw,
+              "processed": lake.read_zone(spark, lake.zone_path(root, "processed")),
+              "curated": lake.read_zone(spark, lake.zone_path(root, "curated")),
+              "fact": warehouse.read_fact(spark, root)}
+    counts = {r["stage"]: r["row_count"] for r in audits.stage_counts_of(stages).collect()}
+    assert counts == {"raw": 3, "processed": 2, "curated": 2, "fact": 2}
+    single = {r["stage"]: r["row_count"] for r in audits.stage_row_counts(raw).collect()}
+    assert single == counts
+
+
+def test_months_built_together_equal_months_built_one_by_one(spark, tmp_path):
+    feb = dict(batch_month=2, tpep_pickup_datetime=at(8, month=2), tpep_dropoff_datetime=at(9, month=2))
+    raw = raw_frame(spark, raw_row(), raw_row(VendorID=2), raw_row(**feb), raw_row(**feb, PULocationID=1))
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    warehouse.build_periods(raw, together, [(2024, 1), (2024, 2)])
+    warehouse.build_periods(raw, apart, [(2024, 1)])
+    warehouse.build_periods(raw, apart, [(2024, 2)])
+    assert sorted(warehouse.read_fact(spark, together).collect()) == sorted(warehouse.read_fact(spark, apart).collect())
+    for name in DIMENSIONS:
+        assert (sorted(warehouse.read_dimension(spark, together, name).collect(), key=repr)
+                == sorted(warehouse.read_dimension(spark, apart, name).collect(), key=repr))
+
+
 def test_incremental_merge_never_stores_a_member_twice(spark, tmp_path):
     path = str(tmp_path / "dim_location")
     curated = raw_frame(spark, raw_row(PULocationID=None), raw_row(), raw_row(DOLocationID=9))

@@ -1,9 +1,10 @@
-"""Rounding and exact-decimal aggregation of dollar and mile values.
+"""Exact-decimal aggregation of dollar and mile values.
 
-Doubles are rounded on their shortest decimal text, halves away from zero, so
-1.005 rounds to 1.01 as a person reading the number expects. Money totals are
-summed as exact decimals of that text, so a total does not depend on the
-order in which partitions are added, and NaN or NULL amounts are skipped.
+Spark's ``round`` on a double already rounds the double's decimal text,
+halves away from zero (1.005 gives 1.01), which is what a person reading the
+number expects. Money totals and means here go one step further: they add the
+exact decimals of each value's text, so a total does not depend on the order
+in which partitions are added, and NaN or NULL amounts are skipped.
 """
 
 from __future__ import annotations
@@ -16,16 +17,6 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(38, 18)
 
 
-def round2(c: Column) -> Column:
-    """Round a double to 2 places, halves away from zero; NaN stays NaN."""
-    return F.round(c, 2)
-
-
-def ratio(numerator: str | Column, denominator: str | Column) -> Column:
-    """``numerator / denominator``; NULL instead of an error for a zero denominator."""
-    return F.try_divide(_col(numerator), _col(denominator))
-
-
 def exact_decimal(c: str | Column) -> Column:
     """The exact decimal of a double's shortest text; NULL for NULL, NaN and infinity."""
     x = _col(c)
@@ -43,11 +34,5 @@ def exact_mean_2dp(c: str | Column) -> Column:
     return F.round(F.try_divide(F.sum(d), F.count(d)), 2).cast(T.DoubleType())
 
 
-def finite_or_null(c: str | Column) -> Column:
-    """The value, or NULL when it is NaN, for means that leave NaN out."""
-    x = _col(c)
-    return F.when(~F.isnan(x), x)
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -46,7 +46,3 @@ def calendar_columns(ts: str = PICKUP, prefix: str = "pickup") -> dict[str, Colu
 def in_period_sql(ts: str, year: str, month: str) -> str:
     """True when the wall-clock year and month of ``ts`` equal the given period, as SQL text."""
     return f"year(`{ts}`) = `{year}` AND month(`{ts}`) = `{month}`"
-
-
-def in_period(ts: str, year: str, month: str) -> Column:
-    return F.expr(in_period_sql(ts, year, month))

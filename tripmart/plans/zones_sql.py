@@ -183,8 +183,5 @@ REJECTED_TRIP_COUNTS_SQL = ZONES_SQL + f""", tagged AS (
   CAST(count_if(reject_rule = '{rule}') AS BIGINT) AS rejected_rows, CAST(count(*) AS BIGINT) AS raw_rows
 FROM tagged GROUP BY batch_year, batch_month""" for rule in RULE_NAMES_SQL)
 
-SAMPLE_PREVIEW_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount", "trip_distance",
-                          "trip_duration_minutes")
-
 # March 2024 as the feed publishes it (a first-layout month): every column, no casts.
 SCAN_RAW_MONTH_SQL = "SELECT * FROM yellow_trips WHERE batch_year = 2024 AND batch_month = 3"
