@@ -49,6 +49,7 @@ ORACLES = {
     "revenue_by_period": (reports.revenue_by_period, reports_sql.REVENUE_BY_PERIOD_SQL),
     "monthly_kpis": (reports.monthly_kpis, reports_sql.MONTHLY_KPIS_SQL),
     "hourly_demand_by_weekday": (reports.hourly_demand_by_weekday, reports_sql.HOURLY_DEMAND_BY_WEEKDAY_SQL),
+    "tips_by_payment_type": (reports.tips_by_payment_type, reports_sql.TIPS_BY_PAYMENT_TYPE_SQL),
     "trips_by_location_pair": (reports.trips_by_location_pair, reports_sql.TRIPS_BY_LOCATION_PAIR_SQL),
     "avg_speed_by_hour": (reports.avg_speed_by_hour, reports_sql.AVG_SPEED_BY_HOUR_SQL),
     "feature_summary_by_month": (reports.feature_summary_by_month, reports_sql.FEATURE_SUMMARY_BY_MONTH_SQL),

@@ -138,6 +138,15 @@ def monthly_kpis(curated: DataFrame) -> DataFrame:
     )
 
 
+def tips_by_payment_type(fact: DataFrame) -> DataFrame:
+    """Per payment code: trips, total tips and mean tip, to the cent (exact decimals)."""
+    return fact.groupBy("payment_type").agg(
+        trip_count(),
+        exact_sum_2dp("tip_amount").alias("tips"),
+        exact_mean_2dp("tip_amount").alias("avg_tip"),
+    )
+
+
 def hourly_demand_by_weekday(fact: DataFrame) -> DataFrame:
     return fact.groupBy("pickup_weekday", "pickup_hour").agg(trip_count())
 

@@ -66,6 +66,11 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_kpis(curated_trips(spark, data_dir))
 
 
+def tips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tipping differs between card, cash and the other payment codes."""
+    return analytics.tips_by_payment_type(fact_trips(spark, data_dir))
+
+
 def hourly_demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.hourly_demand_by_weekday(fact_trips(spark, data_dir))
 

@@ -64,6 +64,10 @@ MONTHLY_KPIS_SQL = ZONES_SQL + f"""SELECT pickup_year, pickup_month, CAST(count(
   {exact_mean_sql('avg_speed_mph')} AS avg_speed_mph
 FROM curated GROUP BY 1, 2"""
 
+TIPS_BY_PAYMENT_TYPE_SQL = ZONES_SQL + f"""SELECT payment_type, CAST(count(*) AS BIGINT) AS trip_count,
+  {exact_sum_2dp_sql('tip_amount')} AS tips, {exact_mean_2dp_sql('tip_amount')} AS avg_tip
+FROM fact GROUP BY 1"""
+
 HOURLY_DEMAND_BY_WEEKDAY_SQL = ZONES_SQL + """SELECT pickup_weekday, pickup_hour, CAST(count(*) AS BIGINT) AS trip_count
 FROM fact GROUP BY 1, 2"""
 
