@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpoint_dir
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    checkpoint_dir(df.sparkSession)
     materialized = df.checkpoint(eager=True)
     if materialized.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(materialized)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import cleaning, features, star
 from tripmart.plans.zones import raw_trips
 from tripmart.schema import CURATED_SCHEMA, DIMENSIONS, PERIOD, PROCESSED_SCHEMA
-from tripmart.session import work_dir
+from tripmart.session import checkpoint_dir, work_dir
 from tripmart.sources import lake
 
 FACT = "fact_trip"
@@ -110,7 +110,9 @@ def merge_members(members: DataFrame, path: str, keys: tuple[str, ...]) -> None:
     The new members are materialized (checkpointed) before the append, so the
     write never reads the folder it is adding to.
     """
-    stored = members.sparkSession.read.parquet(path)
+    spark = members.sparkSession
+    checkpoint_dir(spark)
+    stored = spark.read.parquet(path)
     fresh = star.new_members(members, stored, keys).checkpoint(eager=True)
     lake.append_rows(fresh, path)
 

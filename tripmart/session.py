@@ -7,6 +7,7 @@ writes for its own use live under the cluster's checkpoint folder
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,15 +23,21 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, as the session names it."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
+    """The cluster's checkpoint folder, as the session names it.
+
+    A session on a cluster must name one (``spark.checkpoint.dir``), since
+    every executor has to reach it. Only a local-mode session, whose
+    executors share the driver's machine, falls back to a private folder.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="tripmart-checkpoints-")
     if not found:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return found.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
