@@ -15,21 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.numeric import exact_decimal, exact_mean_2dp, exact_sum_2dp
+from tripmart.functions.numeric import (
+    cents,
+    combined_total,
+    exact_mean,
+    exact_mean_2dp,
+    exact_sum,
+    exact_sum_2dp,
+    non_cents,
+)
 from tripmart.operators.sizing import bounded_broadcast
 
 
-def exact_sum(c: str) -> Column:
-    """Unrounded exact sum as a double; NULL and NaN skipped, NULL when none is left."""
-    return F.sum(exact_decimal(c)).cast(T.DoubleType())
-
-
-def exact_mean(c: str) -> Column:
-    """Unrounded exact mean as a double; NULL and NaN left out."""
-    d = exact_decimal(c)
-    return F.try_divide(F.sum(d), F.count(d)).cast(T.DoubleType())
-
-
 def mean_keeping_nan(c: str) -> Column:
     """Mean of the non-NULL values; NaN when any of them is NaN."""
     x = F.col(c)
@@ -104,16 +101,19 @@ def trips_by_vendor(fact: DataFrame, vendors: DataFrame) -> DataFrame:
 def vendor_revenue_by_month(fact: DataFrame, vendors: DataFrame) -> DataFrame:
     """Trips and revenue per vendor name and pickup month, through the vendor dimension.
 
-    Counts and exact decimal sums are taken per (vendor code, month) before
-    the join and added up per name after it; exact sums make that regrouping
-    lossless.
+    Counts and exact sums (whole cents and the decimal remainder, see
+    :mod:`tripmart.functions.numeric`) are taken per (vendor code, month)
+    before the join and added up per name after it; exact sums make that
+    regrouping lossless.
     """
     per_code = fact.groupBy("VendorID", "pickup_month").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum(exact_decimal("total_amount")).alias("amount"))
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(cents("total_amount")).alias("cents"),
+        F.sum(non_cents("total_amount")).alias("other"))
     named = per_code.join(vendors, per_code["VendorID"] == vendors["vendor_id"], "inner")
     return named.groupBy("vendor_name", "pickup_month").agg(
         F.sum("trips").alias("trip_count"),
-        F.round(F.sum("amount"), 2).cast(T.DoubleType()).alias("revenue"))
+        F.round(combined_total(F.sum("cents"), F.sum("other")), 2).cast(T.DoubleType()).alias("revenue"))
 
 
 def payment_mix_by_month(fact: DataFrame) -> DataFrame:
