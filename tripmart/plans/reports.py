@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import analytics, audits, cleaning, features, integrity, star
 from tripmart.plans.zones import curated_trips, fact_trips, raw_trips
+from tripmart.session import checkpoint_dir
 from tripmart.sources.raw import read_layouts, unify_layouts
 
 
@@ -128,9 +129,17 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    curated = curated_trips(spark, data_dir)
-    dims = {name: star.DIMENSION_BUILDERS[name](curated) for name in star.DIMENSION_LINKS}
-    return integrity.orphan_counts(star.fact_trip(curated), dims)
+    """Fact rows whose keys find no payment, vendor or location member.
+
+    The dimensions here are built from the same curated trips, that is from
+    the distinct keys of the fact. The per-key counts are computed in one pass
+    and materialized (a checkpoint: one row per distinct key, not per trip);
+    the dimensions and the check both read them, so the trips are scanned once.
+    """
+    fact = fact_trips(spark, data_dir)
+    checkpoint_dir(spark)
+    keyed = integrity.key_counts(fact).checkpoint(eager=True)
+    return integrity.orphan_counts(fact, integrity.members_from_keys(keyed), keyed)
 
 
 def entry_revenue_slice(spark: SparkSession, data_dir: str,
