@@ -33,37 +33,45 @@ def periods_of(spark: SparkSession, df: DataFrame) -> list[tuple[int, int]]:
     return sorted((r["batch_year"], r["batch_month"]) for r in rows)
 
 
-def store_processed(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]]) -> DataFrame:
-    """Clean ``raw`` and replace those periods of the processed zone; returns the stored periods."""
-    periods = list(periods)
+def _only(df: DataFrame, periods: list[tuple[int, int]] | None) -> DataFrame:
+    return df if periods is None else df.where(lake.period_filter(periods))
+
+
+def store_processed(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+    """Clean ``raw`` and replace those periods of the processed zone; returns the stored periods.
+
+    ``periods`` names the periods to replace, emptying any left without rows;
+    None replaces every period the raw rows carry.
+    """
+    periods = None if periods is None else list(periods)
     path = lake.zone_path(root, "processed")
-    lake.write_periods(cleaning.clean_trips(raw.where(lake.period_filter(periods))), path, periods)
+    lake.write_periods(cleaning.clean_trips(_only(raw, periods)), path, periods)
     return lake.read_zone(raw.sparkSession, path, periods).select(*PROCESSED_SCHEMA.names)
 
 
-def store_curated(processed: DataFrame, root: str, periods: Iterable[tuple[int, int]]) -> DataFrame:
+def store_curated(processed: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
     """Enrich stored processed periods and replace them in the curated zone."""
-    periods = list(periods)
+    periods = None if periods is None else list(periods)
     path = lake.zone_path(root, "curated")
     lake.write_periods(features.enrich_trips(processed), path, periods)
     return lake.read_zone(processed.sparkSession, path, periods).select(*CURATED_SCHEMA.names)
 
 
-def store_quarantine(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]]) -> DataFrame:
+def store_quarantine(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
     """Set aside the rows cleaning drops, tagged with their rule, by period."""
-    periods = list(periods)
+    periods = None if periods is None else list(periods)
     path = lake.zone_path(root, "quarantine")
-    lake.write_periods(cleaning.rejected_trips(raw.where(lake.period_filter(periods))), path, periods)
+    lake.write_periods(cleaning.rejected_trips(_only(raw, periods)), path, periods)
     return lake.read_zone(raw.sparkSession, path, periods).select(*raw.columns, "reject_rule")
 
 
-def store_star_schema(curated: DataFrame, root: str, periods: Iterable[tuple[int, int]]) -> DataFrame:
+def store_star_schema(curated: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
     """Replace the fact's periods and append each period's members to the four dimensions.
 
     Dimension members are never removed, not even when a period is replaced.
     Returns the stored fact of those periods.
     """
-    periods = list(periods)
+    periods = None if periods is None else list(periods)
     spark = curated.sparkSession
     fact_path = warehouse_path(root, FACT)
     lake.write_periods(star.fact_trip(curated, with_period=True), fact_path, periods)
@@ -72,14 +80,15 @@ def store_star_schema(curated: DataFrame, root: str, periods: Iterable[tuple[int
     return lake.read_zone(spark, fact_path, periods)
 
 
-def build_periods(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]],
+def build_periods(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None,
                   on_stage: Callable[[str], None] | None = None) -> DataFrame:
     """Clean, enrich and model the given periods of ``raw`` into ``root``; returns the fact.
 
-    ``on_stage`` hears 'processed', 'curated' and 'modeled' as each stage commits.
+    None builds every period the raw rows carry. ``on_stage`` hears
+    'processed', 'curated' and 'modeled' as each stage commits.
     """
     hook = on_stage or (lambda stage: None)
-    periods = sorted(set(periods))
+    periods = None if periods is None else sorted(set(periods))
     processed = store_processed(raw, root, periods)
     hook("processed")
     curated = store_curated(processed, root, periods)
@@ -126,35 +135,30 @@ def period_row_counts(df: DataFrame) -> DataFrame:
 # checkpoint folder and returns what it stored, read back.
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every period of the feed into the processed zone."""
-    raw = raw_trips(spark, data_dir)
-    return store_processed(raw, work_dir(spark, "processed"), periods_of(spark, raw))
+    """Clean every period of the feed into a fresh processed zone."""
+    return store_processed(raw_trips(spark, data_dir), work_dir(spark, "processed"))
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and enrich every period of the feed into the curated zone."""
-    raw = raw_trips(spark, data_dir)
-    root, periods = work_dir(spark, "curated"), periods_of(spark, raw)
-    return store_curated(store_processed(raw, root, periods), root, periods)
+    """Clean and enrich every period of the feed into fresh processed and curated zones."""
+    root = work_dir(spark, "curated")
+    return store_curated(store_processed(raw_trips(spark, data_dir), root), root)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model every period of the feed as the trip fact and four dimensions."""
-    raw = raw_trips(spark, data_dir)
-    return build_periods(raw, work_dir(spark, "star"), periods_of(spark, raw))
+    """Model every period of the feed as the trip fact and four dimensions, in a fresh warehouse."""
+    return build_periods(raw_trips(spark, data_dir), work_dir(spark, "star"))
 
 
 def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw row cleaning drops, with its first broken rule, by period."""
-    raw = raw_trips(spark, data_dir)
-    return store_quarantine(raw, work_dir(spark, "quarantine"), periods_of(spark, raw))
+    return store_quarantine(raw_trips(spark, data_dir), work_dir(spark, "quarantine"))
 
 
 def scan_stage_month(spark: SparkSession, data_dir: str, zone: str = "curated",
                      year: int = 2024, month: int = 2) -> DataFrame:
     """Store the processed and curated zones, then read back one period of one zone."""
-    raw = raw_trips(spark, data_dir)
-    root, periods = work_dir(spark, "zones"), periods_of(spark, raw)
-    store_curated(store_processed(raw, root, periods), root, periods)
+    root = work_dir(spark, "zones")
+    store_curated(store_processed(raw_trips(spark, data_dir), root), root)
     columns = CURATED_SCHEMA.names if zone == "curated" else PROCESSED_SCHEMA.names
     return lake.scan_stage_month(spark, root, zone, year, month).select(*columns)
