@@ -16,9 +16,10 @@ batch jobs, and keeps its output current:
 No watermark is set: a trip counts however late it arrives. The state is one
 row per hour, month or period, so it stays small for any number of trips.
 
-Queries run with ``availableNow``: each start processes every file that has
-arrived, in as many micro-batches as needed, and stops; starting again with
-the same checkpoint processes only files that arrived since.
+By default queries run with ``availableNow``: each start processes every file
+that has arrived, in as many micro-batches as needed, and stops; starting
+again with the same checkpoint processes only files that arrived since. Pass
+``processing_time`` (such as ``"1 minute"``) to run continuously instead.
 """
 
 from __future__ import annotations
@@ -51,14 +52,18 @@ def cleaned(raw_stream: DataFrame) -> DataFrame:
     return cleaning.clean_trips(raw_stream)
 
 
-def start_clean_trips(spark: SparkSession, source: str, sink: str, checkpoint: str) -> StreamingQuery:
+def _trigger(writer, processing_time: str | None):
+    return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+
+
+def start_clean_trips(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Clean arriving files into a period-partitioned Parquet sink, exactly once."""
     out = cleaned(read_raw_stream(spark, source))
-    return (out.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .partitionBy(*PERIOD)
-            .trigger(availableNow=True)
-            .start(sink))
+    writer = (out.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .partitionBy(*PERIOD))
+    return _trigger(writer, processing_time).start(sink)
 
 
 def read_clean_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -94,25 +99,30 @@ def _snapshot_writer(path: str, transform=None):
     return write
 
 
-def start_snapshot(agg: DataFrame, path: str, checkpoint: str, transform=None) -> StreamingQuery:
+def start_snapshot(agg: DataFrame, path: str, checkpoint: str, transform=None,
+                   processing_time: str | None = None) -> StreamingQuery:
     """Keep the complete aggregate at ``path``, rewritten after every micro-batch."""
-    return (agg.writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(_snapshot_writer(path, transform))
-            .trigger(availableNow=True)
-            .start())
+    writer = (agg.writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(_snapshot_writer(path, transform)))
+    return _trigger(writer, processing_time).start()
 
 
-def start_trips_by_hour(spark: SparkSession, source: str, path: str, checkpoint: str) -> StreamingQuery:
-    return start_snapshot(trips_by_hour(cleaned(read_raw_stream(spark, source))), path, checkpoint)
+def start_trips_by_hour(spark: SparkSession, source: str, path: str, checkpoint: str,
+                        processing_time: str | None = None) -> StreamingQuery:
+    agg = trips_by_hour(cleaned(read_raw_stream(spark, source)))
+    return start_snapshot(agg, path, checkpoint, processing_time=processing_time)
 
 
-def start_revenue_by_month(spark: SparkSession, source: str, path: str, checkpoint: str) -> StreamingQuery:
-    return start_snapshot(revenue_by_month(cleaned(read_raw_stream(spark, source))), path, checkpoint)
+def start_revenue_by_month(spark: SparkSession, source: str, path: str, checkpoint: str,
+                           processing_time: str | None = None) -> StreamingQuery:
+    agg = revenue_by_month(cleaned(read_raw_stream(spark, source)))
+    return start_snapshot(agg, path, checkpoint, processing_time=processing_time)
 
 
 def start_quality_monitor(spark: SparkSession, source: str, path: str, checkpoint: str,
-                          thresholds: quality.Thresholds = quality.Thresholds()) -> StreamingQuery:
+                          thresholds: quality.Thresholds = quality.Thresholds(),
+                          processing_time: str | None = None) -> StreamingQuery:
     metrics = quality_metrics(read_raw_stream(spark, source))
     to_report = lambda snapshot: quality.quality_report(snapshot, thresholds, STREAM_CHECKS)
-    return start_snapshot(metrics, path, checkpoint, to_report)
+    return start_snapshot(metrics, path, checkpoint, to_report, processing_time)
