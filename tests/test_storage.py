@@ -247,3 +247,16 @@ def test_publishing_twice_gives_the_warehouse_tables(spark, feed, tmp_path):
     out = {r["table_name"]: r["row_count"] for r in publish.publish_warehouse(spark, root, target).collect()}
     assert list(out) == list(publish.PUBLISH_ORDER)
     assert out["fact_trip"] == 22 and out["dim_vendor"] == 1 and out["dim_date"] == 2
+
+
+def test_quality_gate_can_be_waived(spark, tmp_path):
+    folder = make_feed(spark, str(tmp_path / "feed"))
+    dirty = raw_frame(spark, *[raw_row(batch_month=7, tpep_pickup_datetime=None) for _ in range(3)])
+    (dirty.withColumn("VendorID", F.col("VendorID").cast("bigint"))
+     .withColumn("passenger_count", F.col("passenger_count").cast("double"))
+     .withColumnRenamed("Airport_fee", "airport_fee")
+     .write.mode("append").parquet(f"{folder}/yellow_trips_drift.parquet"))
+    with pytest.raises(backfill.BackfillFailed):
+        backfill.run_backfill(spark, folder, str(tmp_path / "strict"), 30)
+    rows = backfill.run_backfill(spark, folder, str(tmp_path / "waived"), 30, enforce_quality=False)
+    assert [(r["gate"], r["run_ok"], r["fact_rows"]) for r in rows] == [("error", True, 1)]

@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--jdbc-user")
     run.add_argument("--jdbc-password")
     run.add_argument("--jdbc-driver")
+    run.add_argument("--skip-quality-gate", action="store_true", help="log failed checks instead of stopping")
     rep = sub.add_parser("report", help="print one report over the feed")
     rep.add_argument("name", choices=_report_names() + ["quality_gate"])
     rep.add_argument("--feed", required=True)
@@ -58,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
         target = JdbcTarget(url=args.jdbc_url, properties=props)
         publisher = lambda session, root: publish.publish_warehouse(session, root, target)
     try:
-        rows = backfill.run_backfill(spark, args.feed, args.root, args.run_id, publish=publisher)
+        rows = backfill.run_backfill(spark, args.feed, args.root, args.run_id, publish=publisher,
+                                     enforce_quality=not args.skip_quality_gate)
         status = 0
     except backfill.BackfillFailed as failed:
         rows, status = failed.report, 1

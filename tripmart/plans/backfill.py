@@ -14,9 +14,11 @@ uninterrupted run, and running it once more changes nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators import quality
@@ -24,6 +26,8 @@ from tripmart.plans import ingest, warehouse
 from tripmart.schema import FACT_EXTRA_REQUIRED, REQUIRED_COLUMNS
 from tripmart.sources.raw import unify_layouts
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("batch_year", T.IntegerType()),
@@ -53,17 +57,20 @@ def raw_root(root: str) -> str:
 def run_backfill(spark: SparkSession, data_dir: str, root: str, run_id: int,
                  thresholds: quality.Thresholds = quality.Thresholds(),
                  publish: Callable[[SparkSession, str], object] | None = None,
-                 on_stage: Callable[[str], None] | None = None) -> list[dict]:
+                 on_stage: Callable[[str], None] | None = None,
+                 enforce_quality: bool = True) -> list[dict]:
     """Run one request of months from the feed in ``data_dir`` into the warehouse at ``root``.
 
     Returns one row per distinct requested month: landing status, worst
     quality status, whether the run succeeded and the fact rows stored.
     Raises :class:`BackfillFailed`, carrying the same rows, when it did not.
     ``publish`` is called with the session and ``root`` once the warehouse is built.
+    With ``enforce_quality`` off, failed quality checks are logged and
+    reported but do not stop the run.
     """
     hook = on_stage or (lambda stage: None)
     zone = raw_root(root)
-    plan = [r.asDict() for r in ingest.plan_runs(spark, data_dir, zone).collect() if r["run_id"] == run_id]
+    plan = [r.asDict() for r in ingest.plan_runs(spark, data_dir, zone).where(F.col("run_id") == run_id).collect()]
     report = {(r["batch_year"], r["batch_month"]): {
         "run_id": run_id, "batch_year": r["batch_year"], "batch_month": r["batch_month"],
         "landing": r["status"], "gate": None, "run_ok": False, "fact_rows": None} for r in plan}
@@ -92,7 +99,9 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, run_id: int,
     try:
         quality.enforce_gate(checks)
     except quality.QualityGateError as e:
-        raise BackfillFailed(f"run {run_id} stopped by the quality gate: {e}", rows()) from e
+        if enforce_quality:
+            raise BackfillFailed(f"run {run_id} stopped by the quality gate: {e}", rows()) from e
+        log.warning("run %s continues past a failed quality gate: %s", run_id, e)
     hook("gated")
 
     raw = unify_layouts(layouts, REQUIRED_COLUMNS + FACT_EXTRA_REQUIRED)
