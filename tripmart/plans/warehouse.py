@@ -10,6 +10,7 @@ and read through :func:`read_dimension`, which removes repeated members.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +70,21 @@ def store_star_schema(curated: DataFrame, root: str, periods: Iterable[tuple[int
     """Replace the fact's periods and append each period's members to the four dimensions.
 
     Dimension members are never removed, not even when a period is replaced.
-    Returns the stored fact of those periods.
+    The five writes only read the curated rows, so they are submitted as
+    concurrent Spark jobs; the first failure is raised once all have ended,
+    and rerunning the step repairs any write that did not commit. Returns the
+    stored fact of those periods.
     """
     periods = None if periods is None else list(periods)
     spark = curated.sparkSession
     fact_path = warehouse_path(root, FACT)
-    lake.write_periods(star.fact_trip(curated, with_period=True), fact_path, periods)
-    for name in DIMENSIONS:
-        lake.append_rows(star.period_members(curated, name), warehouse_path(root, name))
+    writes = [lambda: lake.write_periods(star.fact_trip(curated, with_period=True), fact_path, periods)]
+    writes += [lambda name=name: lake.append_rows(star.period_members(curated, name), warehouse_path(root, name))
+               for name in DIMENSIONS]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        done = [pool.submit(w) for w in writes]
+    for future in done:
+        future.result()
     return lake.read_zone(spark, fact_path, periods)
 
 
