@@ -36,6 +36,7 @@ ORACLES = {
     "enrich_trips": (warehouse.enrich_trips, warehouse_sql.ENRICH_TRIPS_SQL),
     "build_star_schema": (warehouse.build_star_schema, warehouse_sql.BUILD_STAR_SCHEMA_SQL),
     "scan_stage_month": (warehouse.scan_stage_month, warehouse_sql.SCAN_STAGE_MONTH_SQL),
+    "stored_stage_row_counts": (warehouse.stored_stage_row_counts, warehouse_sql.STORED_STAGE_ROW_COUNTS_SQL),
     "rejected_trips_quarantine": (warehouse.rejected_trips_quarantine, warehouse_sql.REJECTED_TRIPS_QUARANTINE_SQL),
     "revenue_by_month": (reports.revenue_by_month, reports_sql.REVENUE_BY_MONTH_SQL),
     "trips_by_month": (reports.trips_by_month, reports_sql.TRIPS_BY_MONTH_SQL),

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import cleaning, features, star
+from tripmart.operators import audits, cleaning, features, star
 from tripmart.plans.zones import raw_trips
 from tripmart.schema import CURATED_SCHEMA, DIMENSIONS, PERIOD, PROCESSED_SCHEMA
 from tripmart.session import checkpoint_dir, work_dir
@@ -158,6 +158,29 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_periods(raw_trips(spark, data_dir), work_dir(spark, "star"))
 
 
+def stored_stage_counts(spark: SparkSession, root: str, raw: DataFrame) -> DataFrame:
+    """Rows per period in each stored zone of ``root`` (processed, curated, fact), next to ``raw``'s."""
+    return audits.stage_counts_of({
+        "raw": raw,
+        "processed": lake.read_zone(spark, lake.zone_path(root, "processed")),
+        "curated": lake.read_zone(spark, lake.zone_path(root, "curated")),
+        "fact": read_fact(spark, root),
+    })
+
+
+def stored_stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every period of the feed, then count what each stored zone holds per period.
+
+    Counting stored Parquet reads only the period folders, so this is the
+    cheap way to audit a warehouse after a run; a stage missing a period
+    shows no row for it.
+    """
+    raw = raw_trips(spark, data_dir)
+    root = work_dir(spark, "stage-counts")
+    build_periods(raw, root)
+    return stored_stage_counts(spark, root, raw)
+
+
 def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw row cleaning drops, with its first broken rule, by period."""
     return store_quarantine(raw_trips(spark, data_dir), work_dir(spark, "quarantine"))
