@@ -44,3 +44,15 @@ def test_cents_are_found_only_for_exact_cent_values(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(cents("x")).collect()]
     assert got == [29, -1234, 0, None, None, None, None, None, 100000000000001, None]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.floats(allow_nan=True, allow_infinity=True, width=64),
+                          st.integers(-10**15, 10**15).map(lambda c: c / 100)), min_size=1, max_size=50))
+def test_a_value_taken_as_cents_is_exactly_those_cents(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for x, c in df.select("x", cents("x")).collect():
+        if c is not None:
+            assert Decimal(repr(x)) == Decimal(c) / 100
+        elif x is not None and math.isfinite(x) and abs(x) < 1e13:
+            assert Decimal(repr(x)) * 100 != (Decimal(repr(x)) * 100).to_integral_value()
