@@ -12,12 +12,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a trip-warehouse session should carry; callers add their own.
+# Settings a trip-warehouse session should carry; callers add their own. Writes
+# that replace periods set dynamic partition overwrite themselves, per write.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
