@@ -92,7 +92,11 @@ def trips_by_vendor(fact: DataFrame, vendors: DataFrame) -> DataFrame:
     the fact is first counted per vendor code, so the join with the dimension
     sees one row per code instead of one per trip, and nothing is broadcast.
     """
-    per_code = trips_per_vendor_code(fact)
+    return trips_by_vendor_from_counts(trips_per_vendor_code(fact), vendors)
+
+
+def trips_by_vendor_from_counts(per_code: DataFrame, vendors: DataFrame) -> DataFrame:
+    """:func:`trips_by_vendor` from per-code counts (``VendorID``, ``trips``)."""
     named = per_code.join(vendors, per_code["VendorID"] == vendors["vendor_id"], "inner")
     return (named.groupBy("vendor_name").agg(F.sum("trips").alias("trip_count"))
             .orderBy(F.col("trip_count").desc()))
@@ -106,10 +110,19 @@ def vendor_revenue_by_month(fact: DataFrame, vendors: DataFrame) -> DataFrame:
     before the join and added up per name after it; exact sums make that
     regrouping lossless.
     """
-    per_code = fact.groupBy("VendorID", "pickup_month").agg(
+    return vendor_revenue_from_parts(revenue_parts_per_vendor_code(fact), vendors)
+
+
+def revenue_parts_per_vendor_code(fact: DataFrame) -> DataFrame:
+    """Per (vendor code, pickup month): trips, whole-cent total and decimal remainder of total_amount."""
+    return fact.groupBy("VendorID", "pickup_month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(cents("total_amount")).alias("cents"),
         F.sum(non_cents("total_amount")).alias("other"))
+
+
+def vendor_revenue_from_parts(per_code: DataFrame, vendors: DataFrame) -> DataFrame:
+    """:func:`vendor_revenue_by_month` from :func:`revenue_parts_per_vendor_code`."""
     named = per_code.join(vendors, per_code["VendorID"] == vendors["vendor_id"], "inner")
     return named.groupBy("vendor_name", "pickup_month").agg(
         F.sum("trips").alias("trip_count"),

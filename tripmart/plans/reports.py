@@ -42,17 +42,25 @@ def fact_vendor_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per vendor name. The vendor dimension is named from the same
-    per-code counts the report joins it with (their codes are already
-    distinct), so Spark reuses one aggregation and scans the trips once."""
-    fact = fact_trips(spark, data_dir)
-    per_code = analytics.trips_per_vendor_code(fact)
-    return analytics.trips_by_vendor(fact, star.name_vendors(per_code.select(F.col("VendorID").alias("vendor_id"))))
+    """Trips per vendor name.
+
+    The trips are counted per vendor code once and the counts materialized (a
+    checkpoint of one row per code); the vendor dimension is named from those
+    distinct codes and joined with them, so the trips are scanned once.
+    """
+    checkpoint_dir(spark)
+    per_code = analytics.trips_per_vendor_code(fact_trips(spark, data_dir)).checkpoint(eager=True)
+    vendors = star.name_vendors(per_code.select(F.col("VendorID").alias("vendor_id")))
+    return analytics.trips_by_vendor_from_counts(per_code, vendors)
 
 
 def vendor_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    curated = curated_trips(spark, data_dir)
-    return analytics.vendor_revenue_by_month(star.fact_trip(curated), star.dim_vendor(curated))
+    """Trips and revenue per vendor name and month; the trips are scanned once, as in
+    :func:`trips_by_vendor`, and the dimension is named from the parts' distinct codes."""
+    checkpoint_dir(spark)
+    parts = analytics.revenue_parts_per_vendor_code(fact_trips(spark, data_dir)).checkpoint(eager=True)
+    vendors = star.name_vendors(parts.select(F.col("VendorID").alias("vendor_id")).distinct())
+    return analytics.vendor_revenue_from_parts(parts, vendors)
 
 
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
