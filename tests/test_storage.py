@@ -260,3 +260,33 @@ def test_quality_gate_can_be_waived(spark, tmp_path):
         backfill.run_backfill(spark, folder, str(tmp_path / "strict"), 30)
     rows = backfill.run_backfill(spark, folder, str(tmp_path / "waived"), 30, enforce_quality=False)
     assert [(r["gate"], r["run_ok"], r["fact_rows"]) for r in rows] == [("error", True, 1)]
+
+
+def test_scan_raw_month_keeps_the_layout_and_rejects_unpublished_months(spark, feed):
+    from tripmart.sources.raw import UnpublishedPeriodError, scan_raw_month
+    july = scan_raw_month(spark, feed, 2024, 7)
+    assert dict(july.dtypes)["VendorID"] == "bigint" and "airport_fee" in july.columns
+    assert scan_raw_month(spark, feed, 2024, 1).count() == 21
+    with pytest.raises(UnpublishedPeriodError):
+        scan_raw_month(spark, feed, 2024, 3)
+
+
+def test_requests_at_the_same_instant_repeat_by_request_id(spark, tmp_path):
+    folder = make_feed(spark, str(tmp_path / "feed"))
+    same = dt.datetime(2024, 9, 1)
+    requests = spark.createDataFrame(
+        [(9, 50, same, 2024, 2), (8, 50, same, 2024, 2)],
+        "request_id bigint, run_id bigint, requested_at timestamp_ntz, batch_year int, batch_month int")
+    verdicts = {r["request_id"]: r["verdict"] for r in ingest.request_verdicts(
+        requests, spark.read.parquet(f"{folder}/source_files.parquet"),
+        spark.read.parquet(f"{folder}/raw_zone_files.parquet")).collect()}
+    assert verdicts == {8: "land", 9: "repeat"}
+
+
+def test_jdbc_truncate_keeps_the_table_and_replaces_rows(spark):
+    target = jdbc.JdbcTarget(url=f"jdbc:derby:memory:k{uuid.uuid4().hex[:8]};create=true",
+                             properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, truncate=True)
+    rows = spark.createDataFrame([(1, 2), (3, None)], "pickup_location_id int, dropoff_location_id int")
+    jdbc.write_table(rows, target, "dim_location")
+    jdbc.write_table(rows.limit(1), target, "dim_location")
+    assert jdbc.read_table(spark, target, "dim_location").count() == 1
