@@ -290,3 +290,17 @@ def test_jdbc_truncate_keeps_the_table_and_replaces_rows(spark):
     jdbc.write_table(rows, target, "dim_location")
     jdbc.write_table(rows.limit(1), target, "dim_location")
     assert jdbc.read_table(spark, target, "dim_location").count() == 1
+
+
+def test_a_failed_landing_is_not_logged_and_lands_again(spark, feed, tmp_path):
+    raw_root = str(tmp_path / "raw")
+    layouts = ingest.layouts_by_version(spark, feed)
+    broken = dict(layouts)
+    broken["v1"] = layouts["v1"].withColumn("fare_amount", F.raise_error(F.lit("source went away")).cast("double"))
+    with pytest.raises(Exception, match="source went away"):
+        ingest.land_periods(spark, broken, raw_root, [(2024, 1, "v1")])
+    assert ingest.read_log(spark, raw_root).count() == 0
+    ingest.land_periods(spark, layouts, raw_root, [(2024, 1, "v1")])
+    assert [(r["batch_year"], r["batch_month"]) for r in ingest.read_log(spark, raw_root).collect()] == [(2024, 1)]
+    landed = ingest.read_raw_zone(spark, raw_root, [(2024, 1, "v1")])["yellow_trips"]
+    assert landed.count() == 21
