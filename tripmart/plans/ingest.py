@@ -208,10 +208,9 @@ def ingest_requested_months(spark: SparkSession, data_dir: str) -> DataFrame:
     if it were the first run; a run with an invalid or missing month lands
     nothing. Returns the plan of every run.
     """
-    plan = plan_runs(spark, data_dir).drop("schema_version")
-    rows = plan_runs(spark, data_dir).collect()
+    plan = plan_runs(spark, data_dir)
     runs: dict[int, list] = {}
-    for r in rows:
+    for r in plan.collect():
         runs.setdefault(r["run_id"], []).append(r)
     for run_id, run_rows in sorted(runs.items()):
         if run_is_landable(run_rows):
@@ -219,4 +218,4 @@ def ingest_requested_months(spark: SparkSession, data_dir: str) -> DataFrame:
                     for r in run_rows if r["status"] == "landed"]
             if todo:
                 land_periods(spark, layouts_by_version(spark, data_dir), work_dir(spark, f"raw-{run_id}"), todo)
-    return plan
+    return plan.drop("schema_version")
