@@ -7,7 +7,6 @@ writes for its own use live under the cluster's checkpoint folder
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,21 +24,24 @@ RECOMMENDED_CONF = {
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's checkpoint folder, as the session names it.
 
-    A session on a cluster must name one (``spark.checkpoint.dir``), since
-    every executor has to reach it. Only a local-mode session, whose
-    executors share the driver's machine, falls back to a private folder.
+    Without one (``spark.checkpoint.dir``), a folder beside the session's
+    tables under ``spark.sql.warehouse.dir`` is used, which executors share too.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found and sc.master.startswith("local"):
-        found = tempfile.mkdtemp(prefix="tripmart-checkpoints-")
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(found)
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/tripmart-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``work_dir`` named in this session, once its job's results are no longer read."""
+    if not path.startswith(f"{checkpoint_dir(spark)}/tripmart-"):
+        raise ValueError(f"{path} is not a work folder of this session")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
