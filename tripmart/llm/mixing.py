@@ -47,43 +47,22 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
             taken[i] += more
             left -= more * int(sizes[i])
     window = min(left, KNAPSACK_WORDS)
-    # used[w]: how many of the latest size reach w; by[w]: the size that reached it first.
-    by = np.full(window + 1, -1, np.int64)
-    reached = np.zeros(window + 1, bool)
-    reached[0] = True
-    for i in np.flatnonzero((sizes > 0) & (sizes <= window) & (counts > taken)):
-        if reached[window]:
+    # by[w]: the size whose document completes w words; used[w]: how many of that size stand on the way to w.
+    by, used = [0] + [None] * window, [0] * (window + 1)
+    for i in np.flatnonzero((sizes > 0) & (sizes <= window) & (counts > taken)).tolist():
+        if by[window] is not None:
             break
-        size, spare = int(sizes[i]), int(counts[i] - taken[i])
-        for _ in range(min(spare, window // size)):
-            new = np.zeros_like(reached)
-            new[size:] = reached[:-size] & ~reached[size:] & (by[:-size] <= i)
-            if not new.any():
-                break
-            used = _copies_on_path(by, sizes, np.flatnonzero(new) - size, i)
-            new[np.flatnonzero(new)[used >= spare]] = False
-            if not new.any():
-                break
-            reached |= new
-            by[new] = i
-    at = int(np.flatnonzero(reached)[-1])
+        size, spare, used = int(sizes[i]), int(counts[i] - taken[i]), [0] * (window + 1)
+        for w in range(size, window + 1):
+            if by[w] is None and by[w - size] is not None and used[w - size] < spare:
+                by[w], used[w] = i, used[w - size] + 1
+    at = max(w for w in range(window + 1) if by[w] is not None)
     while at:
         taken[by[at]] += 1
         at -= int(sizes[by[at]])
     return taken
 
 
-def _copies_on_path(by: np.ndarray, sizes: np.ndarray, ends: np.ndarray, item: int) -> np.ndarray:
-    """How often ``item`` was used last in a row to reach each of ``ends``."""
-    used, at = np.zeros(len(ends), np.int64), ends.copy()
-    same = by[at] == item
-    while same.any():
-        used[same] += 1
-        at[same] -= int(sizes[item])
-        same &= by[at] == item
-    return used
-
-
 def source_targets(sources: DataFrame, weights=WEIGHTS) -> DataFrame:
     """Each source's word budget: shares by weight, none above ``MOST_COPIES`` times its size.
 

@@ -23,7 +23,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _constants(n: int, seed: int) -> np.ndarray:
+def constants(n: int, seed: int) -> np.ndarray:
     step = np.uint64(0x9E3779B97F4A7C15)
     return mix((np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed << 20)) * step)
 
@@ -32,11 +32,11 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 BASE = np.uint64(0xD6E8FEB86659FD93)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-FOLDED = _constants(256, 1)
+FOLDED = constants(256, 1)
 FOLDED[65:91] = FOLDED[97:123]
 FOLDED[SPACE] = 0
-PLACES = _constants(SHINGLE_WORDS, 2) | np.uint64(1)
-SHORT = _constants(SHINGLE_WORDS, 3)
+PLACES = constants(SHINGLE_WORDS, 2) | np.uint64(1)
+SHORT = constants(SHINGLE_WORDS, 3)
 
 
 class _Powers:
