@@ -139,6 +139,13 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
                     (F.col("copies") + (F.col("place") <= F.col("wanted")).cast("long")).alias("copies")))
 
 
+def repeat_to_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``docs`` as the mix takes them: some not at all, some in several copies, with the columns they came with."""
+    copies = mix_sources(docs, key, text, source).groupBy(F.col(key).alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
+    taken = docs.join(copies.where("_copies > 0"), F.col(key).eqNullSafe(F.col("_key")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+
+
 def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document, beside its source's size and target."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"))
