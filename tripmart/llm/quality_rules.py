@@ -88,9 +88,11 @@ def judge_quality(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS) ->
     stand beside the text because they travel inside ``document``.
     """
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return _measured(docs, text).select(
+    judged = _measured(docs, text).select(F.struct(
         F.col("_row").alias("document"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "n_lines", "n_stop_words", base.alias("base_failed"), (~base & _verdict(thresholds)).alias("kept"))
+        "n_lines", "n_stop_words", base.alias("base_failed"), (~base & _verdict(thresholds)).alias("kept")).alias("judged"))
+    # A caller's filter stops at this generator. Pushed below, it would repeat the whole chain of measures in one condition.
+    return judged.select(F.inline(F.array("judged")))
 
 
 def drop_low_quality(docs: DataFrame, text: str = "text") -> DataFrame:
