@@ -26,7 +26,7 @@ LENGTH = 100
 ANCHOR = 40
 AROUND = LENGTH - ANCHOR
 BYTES = constants(256, 5)
-PACK_ANCHORS = 200_000
+PACK_ANCHORS = 50_000
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
