@@ -24,6 +24,7 @@ from tripmart.llm.texthash import constants, mix, shingle_sets
 
 BANDS, ROWS = 40, 4
 MULTIPLIERS = constants(BANDS * ROWS, 4) | np.uint64(1)
+ORDERS = (MULTIPLIERS >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 BLOCK_SETS = 1000
 # Two sets link when LINK_OF_100 * union <= 100 * intersection.
 LINK_OF_100 = 80
@@ -31,11 +32,11 @@ LINK_OF_100 = 80
 
 def min_hash_bands(shingles: np.ndarray) -> np.ndarray:
     """One 64-bit value per band, from the smallest values of ``BANDS * ROWS`` scrambled orders."""
-    lowest = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
-    for at in range(0, len(shingles), 4096):
-        part = shingles[at:at + 4096]
-        for k, m in enumerate(MULTIPLIERS):
-            lowest[k] = min(lowest[k], (part * m).min())
+    lowest = np.full(BANDS * ROWS, np.iinfo(np.uint32).max, np.uint32)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(short), 1024):
+        np.minimum(lowest, np.multiply.outer(ORDERS, short[at:at + 1024]).min(axis=1), out=lowest)
+    lowest = lowest.astype(np.uint64)
     return mix((mix(lowest).reshape(BANDS, ROWS) * MULTIPLIERS[:ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
 
 
