@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import read_table, stored
+from tripmart.llm.tables import read_table, stored, with_row
 from tripmart.llm.texthash import constants, mix, shingle_sets
 
 BANDS, ROWS = 40, 4
@@ -195,8 +195,8 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each linked group, the one with the smallest key, with the columns it came with."""
-    kept = link_similar(docs, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept"))
-    return docs.join(kept, F.col(key) == F.col("_kept"), "left_semi")
+    kept = link_similar(docs, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("key"))
+    return with_row(docs, key).join(kept, "key", "left_semi").select("row.*")
 
 
 def documents_linked(spark: SparkSession, data_dir: str) -> DataFrame:

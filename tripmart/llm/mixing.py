@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tripmart.llm.tables import read_table, stored
+from tripmart.llm.tables import read_table, stored, with_row
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -37,7 +37,16 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = (counts * (budget / max(total, 1))).astype(np.int64)
+    # An even share of every length, or else the longest first, where only that comes closer.
+    even = _fill(sizes, counts, budget, (counts * (budget / total)).astype(np.int64))
+    if (even * sizes).sum() == budget:
+        return even
+    longest = _fill(sizes, counts, budget, np.zeros_like(counts))
+    return longest if (longest * sizes).sum() > (even * sizes).sum() else even
+
+
+def _fill(sizes: np.ndarray, counts: np.ndarray, budget: int, taken: np.ndarray) -> np.ndarray:
+    """``taken`` with more documents, down to the smallest gap that the knapsack leaves."""
     left = budget - int((sizes * taken).sum())
     for i in np.argsort(-sizes, kind="stable"):
         if left <= KNAPSACK_WORDS:
@@ -141,9 +150,10 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
 def repeat_to_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``docs`` as the mix takes them: some not at all, some in several copies, with the columns they came with."""
-    copies = mix_sources(docs, key, text, source).groupBy(F.col(key).alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), F.col(key).eqNullSafe(F.col("_key")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = (mix_sources(docs, key, text, source).groupBy(F.col(key).alias("taken")).agg(F.max("copies").cast("int").alias("copies"))
+              .where("copies > 0"))
+    return (with_row(docs, key).join(copies, F.col("key").eqNullSafe(F.col("taken")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripmart.llm.suffix_order import common_lengths, order_suffixes
-from tripmart.llm.tables import read_table, stored
+from tripmart.llm.tables import read_table, stored, with_row
 from tripmart.llm.texthash import INVERSE_POWERS, POWERS, chunks, constants, mix, text_bytes
 
 LENGTH = 100
@@ -189,15 +189,15 @@ def replace_with_kept(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     A character that loses some of its bytes goes as a whole.
     """
-    kept = drop_repeated_strings(docs, key, text).mapInArrow(_as_text, "_key long, _kept string").dropDuplicates(["_key"])
-    left = docs.drop(text).join(kept, F.col(key) == F.col("_key")).where(F.col("_kept") != "")
-    return left.select(*(F.col("_kept").alias(text) if c == text else F.col(c) for c in docs.columns))
+    kept = drop_repeated_strings(docs, key, text).mapInArrow(_as_text, "key long, kept string").dropDuplicates(["key"])
+    left = with_row(docs.withColumn(text, F.lit("")), key).join(kept.where("kept <> ''"), "key")
+    return left.select(F.col("row").withField(text, F.col("kept")).alias("row")).select("row.*")
 
 
 def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column(3)], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["_key", "_kept"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["key", "kept"])
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

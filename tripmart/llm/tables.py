@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.session import work_dir
 
@@ -21,3 +22,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = work_dir(spark, label)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row(df: DataFrame, key: str) -> DataFrame:
+    """``key`` beside the whole ``row``, so that a join can't mix up columns of the same name."""
+    return df.select(F.col(key).alias("key"), F.struct("*").alias("row"))
