@@ -20,6 +20,8 @@ amounts = st.one_of(
 
 
 def expected(values):
+    if float("inf") in values:
+        return (float("inf"),) * 4
     kept = [Decimal(repr(v)) for v in values if v is not None and math.isfinite(v)]
     if not kept:
         return None, None, None, None
@@ -39,6 +41,12 @@ def test_sums_and_means_match_exact_decimals(spark, values):
     assert tuple(row) == expected(values)
 
 
+def test_very_large_values_are_added_too(spark):
+    row = spark.createDataFrame([(1e21,), (5.0,), (None,), (float("nan"),)], "x double").agg(
+        exact_sum("x"), exact_sum_2dp("x"), exact_mean("x"), exact_mean_2dp("x")).head()
+    assert tuple(row) == (1e21, 1e21, 5e20, 5e20)
+
+
 def test_cents_are_found_only_for_exact_cent_values(spark):
     values = [0.29, -12.34, -0.0, 1.005, 0.001, float("nan"), float("inf"), None, 1e12 + 0.01, 2e13]
     df = spark.createDataFrame([(v,) for v in values], "x double")

@@ -71,12 +71,3 @@ def test_reports_read_only_the_columns_they_need(spark, sf):
 def test_revenue_pre_aggregates_before_the_shuffle(spark, sf):
     plan = _plan(reports.revenue_by_month(spark, sf))
     assert "partial_sum" in plan
-
-
-def test_resent_trips_agree_in_one_pass_and_by_window(spark, sf):
-    from tripmart.operators import audits
-    raw = zones.raw_trips(spark, sf)
-    one_pass = sorted(map(tuple, audits.resent_trips(raw).collect()))
-    by_window = sorted(map(tuple, audits.resent_trips(raw, max_periods_in_one_pass=1).collect()))
-    assert one_pass == by_window
-    assert all(n >= 0 for _, _, n in one_pass)

@@ -79,7 +79,7 @@ def test_stored_stage_counts_agree(spark, tmp_path):
               "fact": warehouse.read_fact(spark, root)}
     counts = {r["stage"]: r["row_count"] for r in audits.stage_counts_of(stages).collect()}
     assert counts == {"raw": 3, "processed": 2, "curated": 2, "fact": 2}
-    single = {r["stage"]: r["row_count"] for r in audits.stage_row_counts(raw).collect()}
+    single = {r["stage"]: r["row_count"] for r in audits.stage_row_counts(stages).collect()}
     assert single == counts
 
 

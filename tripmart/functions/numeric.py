@@ -7,16 +7,17 @@ exact decimals of each value's shortest text, so a total does not depend on
 the order in which partitions are added, and NaN or NULL amounts are skipped.
 
 Adding decimals row by row is slow (Spark holds wide decimals as Java
-``BigDecimal``), so each value is split in two parts:
+``BigDecimal``), so each value is one of three parts:
 
 * a whole number of cents, added as a ``bigint``, when the value is exactly a
   cent amount. Below 10^13 in size a double's cents are distinguishable, so
   when ``floor(100 x + 0.5) / 100 == x`` the shortest text of ``x`` is exactly
   that many cents. Dollar amounts and metered miles almost always are;
-* the exact ``decimal(38,18)`` of every other value (NULL for NULL, NaN and
-  infinity), which is usually NULL and so costs nothing to add.
+* the exact ``decimal(38,18)`` of every other value below 10^15 in size, which
+  is usually NULL and so costs nothing to add;
+* the value itself, as a double, when it is larger or infinite.
 
-The two sums are combined once per group, not once per row. When no value
+The sums are combined once per group, not once per row. When no value
 needed the decimal part, every result equals the all-decimal computation to
 the last bit; otherwise the total is carried at 17 places.
 """
@@ -31,6 +32,8 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(38, 18)
 # Largest magnitude handled as whole cents.
 CENT_LIMIT = 1e13
+# Values from here on have no exact cents left to keep, and are added as doubles.
+DECIMAL_LIMIT = 1e15
 
 
 def _col(c: str | Column) -> Column:
@@ -51,9 +54,15 @@ def cents(c: str | Column) -> Column:
 
 
 def non_cents(c: str | Column) -> Column:
-    """The exact decimal of a value that is not a whole number of cents, else NULL."""
+    """The exact decimal of a value below the decimal limit that is not a whole number of cents, else NULL."""
     x = _col(c)
-    return F.when(cents(x).isNull() & ~F.isnan(x), x).try_cast(MONEY)
+    return F.when(cents(x).isNull() & (F.abs(x) < DECIMAL_LIMIT), x).try_cast(MONEY)
+
+
+def beyond_decimals(c: str | Column) -> Column:
+    """The value itself when it is infinite or too large for an exact decimal, else NULL."""
+    x = _col(c)
+    return F.when(~F.isnan(x) & (F.abs(x) >= DECIMAL_LIMIT), x)
 
 
 def _cent_total(cent_sum: Column, scale_digits: int = 22) -> Column:
@@ -77,28 +86,40 @@ def combined_mean(cent_sum: Column, decimal_sum: Column, n: Column) -> Column:
     return F.when(decimal_sum.isNull(), fast).otherwise(slow)
 
 
-def _parts(c: str | Column) -> tuple[Column, Column, Column]:
-    cent_part, decimal_part = cents(c), non_cents(c)
-    return F.sum(cent_part), F.sum(decimal_part), F.count(cent_part) + F.count(decimal_part)
+def _parts(c: str | Column) -> tuple[Column, Column, Column, Column]:
+    cent_part, decimal_part, large_part = cents(c), non_cents(c), beyond_decimals(c)
+    return F.sum(cent_part), F.sum(decimal_part), F.sum(large_part), F.count(cent_part) + F.count(decimal_part) + F.count(large_part)
+
+
+def _with_large(exact: Column, large: Column) -> Column:
+    """The exact figure as a double, plus the part that only doubles hold."""
+    figure = exact.cast(T.DoubleType())
+    return F.when(large.isNull(), figure).otherwise(F.coalesce(figure, F.lit(0.0)) + large)
+
+
+def total_2dp(cent_sum: Column, decimal_sum: Column, large_sum: Column) -> Column:
+    """The total of the three summed parts, rounded to cents, as a double."""
+    return _with_large(F.round(combined_total(cent_sum, decimal_sum), 2), large_sum)
 
 
 def exact_sum(c: str | Column) -> Column:
     """Aggregate: unrounded exact sum as a double; NULL and NaN skipped, NULL when none is left."""
-    s_cents, s_decimal, _ = _parts(c)
-    return combined_total(s_cents, s_decimal).cast(T.DoubleType())
+    s_cents, s_decimal, s_large, _ = _parts(c)
+    return _with_large(combined_total(s_cents, s_decimal), s_large)
 
 
 def exact_sum_2dp(c: str | Column) -> Column:
     """Aggregate: exact sum rounded to cents, as a double; NULL when nothing is added."""
-    s_cents, s_decimal, _ = _parts(c)
-    return F.round(combined_total(s_cents, s_decimal), 2).cast(T.DoubleType())
+    return total_2dp(*_parts(c)[:3])
 
 
 def exact_mean(c: str | Column) -> Column:
     """Aggregate: unrounded exact mean as a double; NaN and NULL left out."""
-    return combined_mean(*_parts(c)).cast(T.DoubleType())
+    s_cents, s_decimal, s_large, n = _parts(c)
+    return _with_large(combined_mean(s_cents, s_decimal, n), F.try_divide(s_large, n))
 
 
 def exact_mean_2dp(c: str | Column) -> Column:
     """Aggregate: exact mean rounded to cents, as a double; NaN and NULL left out."""
-    return F.round(combined_mean(*_parts(c)), 2).cast(T.DoubleType())
+    s_cents, s_decimal, s_large, n = _parts(c)
+    return _with_large(F.round(combined_mean(s_cents, s_decimal, n), 2), F.try_divide(s_large, n))

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.numeric import (
+    beyond_decimals,
     cents,
-    combined_total,
     exact_mean,
     exact_mean_2dp,
     exact_sum,
     exact_sum_2dp,
     non_cents,
+    total_2dp,
 )
 from tripmart.operators.sizing import bounded_broadcast
 
@@ -118,7 +119,8 @@ def revenue_parts_per_vendor_code(fact: DataFrame) -> DataFrame:
     return fact.groupBy("VendorID", "pickup_month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(cents("total_amount")).alias("cents"),
-        F.sum(non_cents("total_amount")).alias("other"))
+        F.sum(non_cents("total_amount")).alias("other"),
+        F.sum(beyond_decimals("total_amount")).alias("large"))
 
 
 def vendor_revenue_from_parts(per_code: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def vendor_revenue_from_parts(per_code: DataFrame, vendors: DataFrame) -> DataFr
     named = per_code.join(vendors, per_code["VendorID"] == vendors["vendor_id"], "inner")
     return named.groupBy("vendor_name", "pickup_month").agg(
         F.sum("trips").alias("trip_count"),
-        F.round(combined_total(F.sum("cents"), F.sum("other")), 2).cast(T.DoubleType()).alias("revenue"))
+        total_2dp(F.sum("cents"), F.sum("other"), F.sum("large")).alias("revenue"))
 
 
 def payment_mix_by_month(fact: DataFrame) -> DataFrame:
@@ -146,7 +148,9 @@ def monthly_kpis(curated: DataFrame) -> DataFrame:
         exact_sum("total_amount").alias("revenue"),
         exact_mean("fare_amount").alias("avg_fare"),
         exact_mean("trip_distance").alias("avg_distance"),
-        exact_mean("trip_duration_minutes").alias("avg_duration_minutes"),
+        # Durations are whole seconds, so their sum is exact as a bigint.
+        F.try_divide(F.sum(F.round(F.col("trip_duration_minutes") * 60).cast("long")).cast("double"),
+                     60 * F.count("trip_duration_minutes")).alias("avg_duration_minutes"),
         exact_mean("avg_speed_mph").alias("avg_speed_mph"),
     )
 
@@ -192,5 +196,34 @@ def approx_distinct_pickup_times(curated: DataFrame, rsd: float = 0.01) -> DataF
 
 def approx_distinct_location_pairs(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """An estimate of distinct directed zone pairs; a NULL zone is one value."""
-    pair = F.struct("PULocationID", "DOLocationID")
+    # Hashes skip NULLs, so which of the two is missing is part of the pair.
+    pair = F.struct("PULocationID", F.isnull("PULocationID"), "DOLocationID", F.isnull("DOLocationID"))
     return curated.agg(F.approx_count_distinct(pair, rsd).cast(T.DoubleType()).alias("approx_pairs"))
+
+
+def zone_taxi_balance(processed: DataFrame) -> DataFrame:
+    """Per zone and hour of the day: trips starting and ending there, and how many more end than start."""
+    ends = F.array(F.struct(F.col("PULocationID").alias("zone_id"), F.hour("tpep_pickup_datetime").alias("hour"), F.lit(1).alias("starts")),
+                   F.struct(F.col("DOLocationID").alias("zone_id"), F.hour("tpep_dropoff_datetime").alias("hour"), F.lit(0).alias("starts")))
+    counts = processed.select(F.inline(ends)).groupBy("zone_id", "hour").agg(
+        F.sum("starts").cast("long").alias("pickups"), F.sum(1 - F.col("starts")).cast("long").alias("dropoffs"))
+    return counts.withColumn("surplus", F.col("dropoffs") - F.col("pickups"))
+
+
+def route_typical_trip(processed: DataFrame) -> DataFrame:
+    """Median and 90th percentile of duration and fare per directed zone pair, always values that occur.
+
+    NaN fares are left out. Equal values are counted together before the
+    shuffle, so a route with very many trips costs its distinct values only.
+    """
+    measure = lambda p, x: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {x})")
+    fare = "CASE WHEN NOT isnan(fare_amount) THEN fare_amount END"
+    return processed.groupBy("PULocationID", "DOLocationID").agg(
+        trip_count(), measure(0.5, "trip_duration_minutes").alias("median_minutes"), measure(0.9, "trip_duration_minutes").alias("p90_minutes"),
+        measure(0.5, fare).alias("median_fare"), measure(0.9, fare).alias("p90_fare"))
+
+
+def curated_preview(curated: DataFrame, n: int = 5) -> DataFrame:
+    """A few curated trips with their derived features."""
+    return curated.select("tpep_pickup_datetime", "fare_amount", "trip_distance", "trip_duration_minutes", "pickup_hour", "pickup_weekday",
+                          "revenue_per_mile", "avg_speed_mph").limit(n)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.cleaning import is_valid_trip
 from tripmart.schema import PERIOD, PICKUP
 
 
@@ -28,39 +27,13 @@ def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
     return per_period.withColumn("extra_copies", F.col("raw_rows") - F.col("distinct_rows"))
 
 
-def resent_trips(raw: DataFrame, max_periods_in_one_pass: int = 32) -> DataFrame:
+def resent_trips(raw: DataFrame) -> DataFrame:
     """Per period, raw rows whose trip values already arrived in an earlier period.
 
-    Trip values are all columns but the period. With few periods (the usual
-    case: one per month) one aggregation per trip values does it: the first
-    period the values arrived in, and how many copies arrived in each period,
-    one conditional count per period; a copy counts when its period is later
-    than the first. Partial aggregation collapses repeated rows before the
-    one shuffle. With more periods than ``max_periods_in_one_pass`` each
-    grouped row would carry too many counts, so rows are first counted per
-    (trip values, period) and a window over the trip values finds the first
-    period instead (two shuffles). The period list is collected first; it is
-    one entry per month.
+    Trip values are all columns but the period. Rows are first counted per trip
+    values and period, which collapses repeats; a window over the trip values
+    then finds the first period they arrived in.
     """
-    key = F.col("batch_year") * 100 + F.col("batch_month")
-    periods = sorted(r["k"] for r in raw.select(key.alias("k")).distinct().collect())
-    if not periods:
-        return raw.sparkSession.createDataFrame([], "batch_year int, batch_month int, resent_rows bigint")
-    if len(periods) > max_periods_in_one_pass:
-        return _resent_trips_by_window(raw)
-    values = [c for c in raw.columns if c not in PERIOD]
-    per_values = raw.groupBy(*values).agg(
-        F.min(key).alias("first"), *[F.count_if(key == p).alias(f"n{p}") for p in periods])
-    totals = per_values.agg(*[
-        F.coalesce(F.sum(F.when(F.col("first") < p, F.col(f"n{p}"))), F.lit(0)).cast("bigint").alias(f"r{p}")
-        for p in periods])
-    return totals.select(F.inline(F.array(*[
-        F.struct(F.lit(p // 100).alias("batch_year"), F.lit(p % 100).alias("batch_month"),
-                 F.col(f"r{p}").alias("resent_rows"))
-        for p in periods])))
-
-
-def _resent_trips_by_window(raw: DataFrame) -> DataFrame:
     values = [c for c in raw.columns if c not in PERIOD]
     period_key = F.col("batch_year") * 100 + F.col("batch_month")
     counted = raw.groupBy(*values, *PERIOD).agg(F.count(F.lit(1)).alias("copies"))
@@ -80,24 +53,14 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     return strays.groupBy(*PERIOD, "pickup_year", "pickup_month").agg(F.count(F.lit(1)).alias("rows"))
 
 
-STAGES = ("raw", "processed", "curated", "fact")
-
+def stage_row_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """Rows per period at each stage, 0 where a stage lacks a period another one has.
 
-def stage_row_counts(raw: DataFrame) -> DataFrame:
-    """Rows per period at each stage: raw, processed, curated and fact.
-
-    Cleaning is a filter, and enriching and projecting to the fact keep every
-    row, so one pass over the raw rows with the cleaning predicate gives all
-    four counts. Every stage appears for every raw period, 0 included.
+    Each stage is counted by its own rows, so a stage that loses some shows.
     """
-    counts = raw.groupBy(*PERIOD).agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(is_valid_trip()).alias("kept"),
-    )
-    return counts.select(*PERIOD, F.inline(F.array(
-        F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("row_count")),
-        *[F.struct(F.lit(s).alias("stage"), F.col("kept").alias("row_count")) for s in STAGES[1:]],
-    )))
+    counts = stage_counts_of(stages).groupBy(*PERIOD).agg(
+        *[F.coalesce(F.sum(F.when(F.col("stage") == s, F.col("row_count"))), F.lit(0)).alias(s) for s in stages])
+    return counts.select(*PERIOD, F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("row_count")) for s in stages])))
 
 
 def stage_counts_of(stages: dict[str, DataFrame]) -> DataFrame:

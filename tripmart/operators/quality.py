@@ -53,10 +53,13 @@ class QualityGateError(ValueError):
 
 def required_columns_report(spark: SparkSession, layouts: Mapping[str, DataFrame],
                             required: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Per layout, the required columns it lacks (sorted) and its status; no rows are read."""
+    """Per layout, the required columns it lacks (sorted) and its status; no rows are read.
+
+    Names count as the layout has them, case included.
+   """
     rows = []
     for name, df in layouts.items():
-        missing = missing_required(df.columns, tuple(required))
+        missing = missing_required(df.columns, tuple(required), renames={})
         rows.append((name, missing, "error" if missing else "pass"))
     schema = "table_name string, missing_columns array<string>, status string"
     return spark.createDataFrame(rows, schema)
@@ -72,7 +75,7 @@ def checked_rows(layouts: Mapping[str, DataFrame], requested: DataFrame | None,
     required = tuple(required)
     parts = []
     for df in layouts.values():
-        missing = len(missing_required(df.columns, required))
+        missing = len(missing_required(df.columns, required, renames={}))
         c = conform(df)
         parts.append(c.select(
             "batch_year", "batch_month", PICKUP, "fare_amount",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import analytics, audits, cleaning, features, integrity, star
-from tripmart.plans.zones import curated_trips, fact_trips, raw_trips
+from tripmart.plans.zones import curated_trips, fact_trips, processed_trips, raw_trips
 from tripmart.session import checkpoint_dir
 from tripmart.sources.raw import read_layouts, unify_layouts
 
@@ -117,7 +117,9 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.stage_row_counts(raw_trips(spark, data_dir))
+    return audits.stage_row_counts({
+        "raw": raw_trips(spark, data_dir), "processed": processed_trips(spark, data_dir),
+        "curated": curated_trips(spark, data_dir), "fact": fact_trips(spark, data_dir, with_period=True)})
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +164,15 @@ def entry_revenue_slice(spark: SparkSession, data_dir: str,
     raw = raw.where(wanted)
     fact = star.fact_trip(features.enrich_trips(cleaning.clean_trips(raw)))
     return analytics.revenue_by_month(fact)
+
+
+def zone_taxi_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.zone_taxi_balance(processed_trips(spark, data_dir))
+
+
+def route_typical_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_typical_trip(processed_trips(spark, data_dir))
+
+
+def curated_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.curated_preview(curated_trips(spark, data_dir))

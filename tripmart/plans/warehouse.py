@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import audits, cleaning, features, star
 from tripmart.plans.zones import raw_trips
-from tripmart.schema import CURATED_SCHEMA, DIMENSIONS, PERIOD, PROCESSED_SCHEMA
+from tripmart.schema import CURATED_SCHEMA, DIMENSIONS, FACT_COLUMNS, PERIOD, PROCESSED_SCHEMA
 from tripmart.session import checkpoint_dir, work_dir
 from tripmart.sources import lake
 
@@ -34,8 +34,13 @@ def periods_of(spark: SparkSession, df: DataFrame) -> list[tuple[int, int]]:
     return sorted((r["batch_year"], r["batch_month"]) for r in rows)
 
 
-def _only(df: DataFrame, periods: list[tuple[int, int]] | None) -> DataFrame:
-    return df if periods is None else df.where(lake.period_filter(periods))
+def _named(df: DataFrame, periods: Iterable[tuple[int, int]] | None) -> list[tuple[int, int]]:
+    """The periods a step replaces: those given, else those that ``df`` carries."""
+    return periods_of(df.sparkSession, df) if periods is None else sorted(set(periods))
+
+
+def _only(df: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+    return df.where(lake.period_filter(periods))
 
 
 def store_processed(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
@@ -44,26 +49,27 @@ def store_processed(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]
     ``periods`` names the periods to replace, emptying any left without rows;
     None replaces every period the raw rows carry.
     """
-    periods = None if periods is None else list(periods)
+    periods = _named(raw, periods)
     path = lake.zone_path(root, "processed")
     lake.write_periods(cleaning.clean_trips(_only(raw, periods)), path, periods)
-    return lake.read_zone(raw.sparkSession, path, periods).select(*PROCESSED_SCHEMA.names)
+    return lake.read_zone(raw.sparkSession, path, periods, PROCESSED_SCHEMA).select(*PROCESSED_SCHEMA.names)
 
 
 def store_curated(processed: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
     """Enrich stored processed periods and replace them in the curated zone."""
-    periods = None if periods is None else list(periods)
+    periods = _named(processed, periods)
     path = lake.zone_path(root, "curated")
     lake.write_periods(features.enrich_trips(processed), path, periods)
-    return lake.read_zone(processed.sparkSession, path, periods).select(*CURATED_SCHEMA.names)
+    return lake.read_zone(processed.sparkSession, path, periods, CURATED_SCHEMA).select(*CURATED_SCHEMA.names)
 
 
 def store_quarantine(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
     """Set aside the rows cleaning drops, tagged with their rule, by period."""
-    periods = None if periods is None else list(periods)
+    periods = _named(raw, periods)
     path = lake.zone_path(root, "quarantine")
-    lake.write_periods(cleaning.rejected_trips(_only(raw, periods)), path, periods)
-    return lake.read_zone(raw.sparkSession, path, periods).select(*raw.columns, "reject_rule")
+    rejected = cleaning.rejected_trips(_only(raw, periods))
+    lake.write_periods(rejected, path, periods)
+    return lake.read_zone(raw.sparkSession, path, periods, rejected.schema).select(*raw.columns, "reject_rule")
 
 
 def store_star_schema(curated: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
@@ -75,17 +81,18 @@ def store_star_schema(curated: DataFrame, root: str, periods: Iterable[tuple[int
     and rerunning the step repairs any write that did not commit. Returns the
     stored fact of those periods.
     """
-    periods = None if periods is None else list(periods)
+    periods = _named(curated, periods)
     spark = curated.sparkSession
     fact_path = warehouse_path(root, FACT)
-    writes = [lambda: lake.write_periods(star.fact_trip(curated, with_period=True), fact_path, periods)]
+    fact = star.fact_trip(curated, with_period=True)
+    writes = [lambda: lake.write_periods(fact, fact_path, periods)]
     writes += [lambda name=name: lake.append_rows(star.period_members(curated, name), warehouse_path(root, name))
                for name in DIMENSIONS]
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         done = [pool.submit(w) for w in writes]
     for future in done:
         future.result()
-    return lake.read_zone(spark, fact_path, periods)
+    return lake.read_zone(spark, fact_path, periods, fact.schema)
 
 
 def build_periods(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]] | None = None,
@@ -96,7 +103,7 @@ def build_periods(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]]
     'processed', 'curated' and 'modeled' as each stage commits.
     """
     hook = on_stage or (lambda stage: None)
-    periods = None if periods is None else sorted(set(periods))
+    periods = _named(raw, periods)
     processed = store_processed(raw, root, periods)
     hook("processed")
     curated = store_curated(processed, root, periods)
@@ -121,6 +128,13 @@ def init_dimension(spark: SparkSession, path: str, like: DataFrame) -> None:
     spark.createDataFrame([], like.schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def register_views(spark: SparkSession, root: str) -> None:
+    """Offer the stored fact and the consolidated dimensions to SQL by their table names."""
+    read_fact(spark, root).select(*FACT_COLUMNS).createOrReplaceTempView(FACT)
+    for name in DIMENSIONS:
+        read_dimension(spark, root, name).createOrReplaceTempView(name)
+
+
 def merge_members(members: DataFrame, path: str, keys: tuple[str, ...]) -> None:
     """Add to the stored dimension at ``path`` only the members it lacks; NULL matches NULL.
 
@@ -193,3 +207,29 @@ def scan_stage_month(spark: SparkSession, data_dir: str, zone: str = "curated",
     store_curated(store_processed(raw_trips(spark, data_dir), root), root)
     columns = CURATED_SCHEMA.names if zone == "curated" else PROCESSED_SCHEMA.names
     return lake.scan_stage_month(spark, root, zone, year, month).select(*columns)
+
+
+# Analysts' reports over the registered views. Exact decimals keep totals independent of row order.
+SQL_REPORTS = """
+SELECT 'revenue_by_month' AS report, CAST(pickup_month AS STRING) AS item,
+       CAST(round(sum(try_cast(total_amount AS DECIMAL(38, 18))), 2) AS DOUBLE) AS value
+FROM fact_trip GROUP BY pickup_month
+UNION ALL
+SELECT 'trips_by_vendor', vendor_name, CAST(count(*) AS DOUBLE)
+FROM fact_trip JOIN dim_vendor ON VendorID = vendor_id GROUP BY vendor_name
+UNION ALL
+(SELECT 'peak_hours', CAST(pickup_hour AS STRING), CAST(count(*) AS DOUBLE)
+ FROM fact_trip GROUP BY pickup_hour ORDER BY count(*) DESC, pickup_hour LIMIT 5)
+UNION ALL
+SELECT 'avg_fare_by_weekday', CAST(pickup_weekday AS STRING),
+       CAST(round(avg(try_cast(fare_amount AS DECIMAL(38, 18))), 2) AS DOUBLE)
+FROM fact_trip GROUP BY pickup_weekday
+"""
+
+
+def warehouse_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and answer four reports by SQL over its table names."""
+    root = work_dir(spark, "sql")
+    build_periods(raw_trips(spark, data_dir), root)
+    register_views(spark, root)
+    return spark.sql(SQL_REPORTS)

@@ -67,9 +67,13 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_zone(spark: SparkSession, path: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
-    """A period-partitioned zone, optionally only some periods (pruned by folder)."""
-    df = spark.read.parquet(path)
+def read_zone(spark: SparkSession, path: str, periods: Iterable[tuple[int, int]] | None = None,
+              schema: T.StructType | None = None) -> DataFrame:
+    """A period-partitioned zone, optionally only some periods (pruned by folder).
+
+    With its ``schema``, a zone that holds no rows at all reads as none.
+    """
+    df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
     if periods is not None:
         df = df.where(period_filter(periods))
     return df

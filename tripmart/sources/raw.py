@@ -82,7 +82,8 @@ def _convert_sql(c: str, src: T.DataType, dst: T.DataType) -> str:
         return c
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     if isinstance(dst, integral) and isinstance(src, (T.FloatType, T.DoubleType)):
-        return f"CASE WHEN NOT isnan({c}) AND {c} % 1 = 0 THEN try_cast({c} AS {dst.simpleString()}) END"
+        # 2^63 itself would be cast to the largest bigint.
+        return f"CASE WHEN {c} < 9223372036854775808D AND {c} % 1 = 0 THEN try_cast({c} AS {dst.simpleString()}) END"
     return f"try_cast({c} AS {dst.simpleString()})"
 
 
