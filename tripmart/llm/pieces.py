@@ -51,6 +51,9 @@ class PieceModel:
             self.spelling[i] = bytes([value])
         # No piece goes on behind a word into the next space: then words part at spaces and encode alone.
         self.words_part = not any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in self.ids)
+        # Characters that no piece holds part words too.
+        alone = "\n" if not any("\n" in name for name in self.ids) else ""
+        self.parts = re.compile(f"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +")
         self.follows: dict[tuple[str, str], bool] = {}
         self.memo: dict[str, bytes] = {}
 
@@ -128,7 +131,7 @@ class PieceModel:
         marked = " " + text.replace(SPACE_MARK, " ")
         if not self.words_part:
             return self._encode_part(marked.replace(" ", SPACE_MARK))
-        parts, memo = re.findall(" *[^ ]+| +", marked), self.memo
+        parts, memo = self.parts.findall(marked), self.memo
         for part in set(parts):
             if part not in memo:
                 if len(part) > 64:

@@ -32,6 +32,8 @@ PLANES = 4
 CHUNK_TYPE = "shard int, chunk int, keys array<long>, lengths array<long>, n_ids long, plane_ends array<int>, planes binary"
 # Between two words parted by one space the tokenizer always splits, so what lies between such spaces encodes alone.
 ALONE = re.compile(r"(?<=\S) (?=\S)")
+# So it does on both sides of a single newline.
+LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 MEMO_WORDS = 1_000_000
 SPACE_LETTER = "Ġ"  # how byte-level vocabularies write a space
 
@@ -44,7 +46,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.memo: dict[str, bytes] = {}
+        self.memo: dict[str, bytes] = {}  # words behind a space as they are, those that begin a line behind a newline
+        self.line_end = self._ids(["\n"])[0]
 
     def _word(self, word: str) -> bytes:
         """Ids of a word behind a space. Plain words skip the library's splitting step, which leaves them whole."""
@@ -60,15 +63,21 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
+        return self.line_end.join([self._line(line) for line in LINE_END.split(text)])
+
+    def _line(self, text: str) -> bytes:
         first, *words = ALONE.split(text)
         memo = self.memo
+        start = memo.get("\n" + first)
+        if start is None:
+            start = memo["\n" + first] = self._ids([first])[0]
         new = [w for w in set(words) if w not in memo]
         if new:
             if len(memo) + len(new) > MEMO_WORDS:
                 memo.clear()
                 new = list(set(words))
             memo.update((w, self._word(w)) for w in new)
-        return self._ids([first])[0] + b"".join([memo[w] for w in words])
+        return start + b"".join([memo[w] for w in words])
 
 
 def to_planes(ids: np.ndarray) -> tuple[bytes, list[int]]:
