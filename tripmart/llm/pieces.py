@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -44,6 +46,14 @@ class PieceModel:
         self.scores = {names[i]: read.get_score(i) for i in plain}
         self.bytes = {int(names[i], 16) if names[i][:2] == "0x" else int(names[i][3:5], 16): i for i in range(n) if read.is_byte(i)}
         self.longest = max(map(len, self.ids))
+        # By letter: what pieces go on with, and the piece that ends here. Single characters always count as pieces.
+        self.tree: dict[str, tuple[dict, str | None]] = {}
+        for name in sorted(self.ids):
+            node = self.tree
+            for depth, letter in enumerate(name, 1):
+                if letter not in node:
+                    node[letter] = ({}, name[:depth] if depth in (1, len(name)) else None)
+                node = node[letter][0]
         self.spelling = [b""] * n
         for name, i in self.ids.items():
             self.spelling[i] = name.replace(SPACE_MARK, " ").encode()
@@ -54,7 +64,8 @@ class PieceModel:
         # Characters that no piece holds part words too.
         alone = "\n" if not any("\n" in name for name in self.ids) else ""
         self.parts = re.compile(f"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +")
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.follows: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.pairs = 0
         self.memo: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -72,37 +83,44 @@ class PieceModel:
 
     def may_follow(self, before: str, piece: str) -> bool:
         """Whether the two pieces are the encoding of their joined text; ``before`` is empty at the start."""
-        pair = (before, piece)
-        known = self.follows.get(pair)
-        if known is None:
-            if len(self.follows) > 2 * MEMO_WORDS:
-                self.follows.clear()
-            known = self.follows[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return known
+        if self.pairs > 2 * MEMO_WORDS:
+            self.follows.clear()
+            self.pairs = 0
+        self.pairs += 1
+        fits = self.follows[before][piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return fits
 
     def search(self, text: str) -> Iterator[str]:
         """The pieces of ``text`` in order, holding only a window of backpointers."""
-        ids, follows, longest = self.ids, self.follows, self.longest
-        base, ends = 0, [""]  # ends[i]: the piece that ends i characters behind the committed ones
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - base - longest), end - base):
-                piece = text[base + start:end]
-                if piece in ids or start == end - base - 1:
-                    known = follows.get((ends[start], piece))
-                    if known or known is None and self.may_follow(ends[start], piece):
-                        ends.append(piece)
-                        break
-            if len(ends) > 8 * longest:
-                meeting = self._meeting(ends, longest)
+        tree, follows, longest, size = self.tree, self.follows, self.longest, len(text)
+        base, ends = 0, ["", *[None] * min(size, 9 * longest)]  # ends[i]: the piece that ends i characters behind the committed ones
+        for start in range(size):
+            if start - base > 8 * longest:
+                meeting = self._meeting(ends, start - base)
                 yield from self._path(ends, meeting)
                 base += meeting
-                ends = [ends[meeting], *ends[meeting + 1:]]
-        yield from self._path(ends, len(ends) - 1)
+                ends = [ends[meeting], *ends[meeting + 1:], *[None] * meeting]
+            end, node = start - base, tree
+            before = ends[end]
+            known = follows[before]
+            for letter in text[start:start + longest]:
+                end += 1
+                if letter in node:
+                    node, piece = node[letter]
+                elif node is tree:  # a character that no piece begins with stands alone
+                    node, piece = {}, letter
+                else:
+                    break
+                if piece and ends[end] is None:
+                    fits = known.get(piece)
+                    if fits or fits is None and self.may_follow(before, piece):
+                        ends[end] = piece
+        yield from self._path(ends, size - base)
 
     @staticmethod
-    def _meeting(ends: list[str], longest: int) -> int:
-        """The last boundary that the paths of all positions that can still be continued share."""
-        heads = set(range(len(ends) - longest, len(ends)))
+    def _meeting(ends: list[str | None], start: int) -> int:
+        """The last boundary that the paths of all positions from ``start`` on share."""
+        heads = {i for i in range(start, len(ends)) if ends[i] is not None}
         while len(heads) > 1:
             last = max(heads)
             heads.remove(last)
@@ -122,7 +140,7 @@ class PieceModel:
         for piece in self.search(part):
             known = self.ids.get(piece)
             out += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        return np.array(out, "<i4").tobytes()
+        return struct.pack(f"<{len(out)}i", *out)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers; none for an empty text."""
