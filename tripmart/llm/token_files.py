@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,7 +36,12 @@ ALONE = re.compile(r"(?<=\S) (?=\S)")
 # So it does on both sides of a single newline.
 LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 MEMO_WORDS = 1_000_000
-SPACE_LETTER = "Ġ"  # how byte-level vocabularies write a space
+# Byte-level vocabularies write each byte as one character: printable Latin-1 as it is, the others in order from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(0x100, 0x200)))
+SPACE_LETTER = chr(BYTE_LETTERS[ord(" ")])
+# Latin letters, which the tokenizer's splitting step leaves together.
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 class WordEncoder:
@@ -52,12 +58,13 @@ class WordEncoder:
     def _word(self, word: str) -> bytes:
         """Ids of a word behind a space. Plain words skip the library's splitting step, which leaves them whole."""
         letters = word[:-1] if word[-1] in ",." else word
-        if not (letters.isascii() and letters.isalpha()):
+        if not LATIN_WORD.fullmatch(letters):
             return self._ids([" " + word])[0]
-        ids = [t.id for t in self.tokenizer.model.tokenize(SPACE_LETTER + letters)]
+        spelled = SPACE_LETTER + (letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS))
+        ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
         if letters is not word:
             ids.append(self.tokenizer.token_to_id(word[-1]))
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -66,7 +73,10 @@ class WordEncoder:
         return self.line_end.join([self._line(line) for line in LINE_END.split(text)])
 
     def _line(self, text: str) -> bytes:
-        first, *words = ALONE.split(text)
+        words = text.split()
+        if " ".join(words) != text:  # other gaps than single spaces
+            words = ALONE.split(text)
+        first, *words = words or [""]
         memo = self.memo
         start = memo.get("\n" + first)
         if start is None:
