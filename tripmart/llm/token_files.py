@@ -13,7 +13,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -44,6 +44,17 @@ SPACE_LETTER = chr(BYTE_LETTERS[ord(" ")])
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
+class _Memo(dict):
+    """Ids of the words met, each encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class WordEncoder:
     """Byte-level BPE ids of whole texts as little-endian 32-bit integers, each distinct word encoded once."""
 
@@ -52,11 +63,13 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.memo: dict[str, bytes] = {}  # words behind a space as they are, those that begin a line behind a newline
+        self.memo = _Memo(self._word)  # words behind a space as they are, those that begin a line behind a newline
         self.line_end = self._ids(["\n"])[0]
 
     def _word(self, word: str) -> bytes:
-        """Ids of a word behind a space. Plain words skip the library's splitting step, which leaves them whole."""
+        """Ids of a word behind a space, or of what follows a newline. Plain words skip the library's splitting step, which leaves them whole."""
+        if word[0] == "\n":
+            return self._ids([word[1:]])[0]
         letters = word[:-1] if word[-1] in ",." else word
         if not LATIN_WORD.fullmatch(letters):
             return self._ids([" " + word])[0]
@@ -77,17 +90,9 @@ class WordEncoder:
         if " ".join(words) != text:  # other gaps than single spaces
             words = ALONE.split(text)
         first, *words = words or [""]
-        memo = self.memo
-        start = memo.get("\n" + first)
-        if start is None:
-            start = memo["\n" + first] = self._ids([first])[0]
-        new = [w for w in set(words) if w not in memo]
-        if new:
-            if len(memo) + len(new) > MEMO_WORDS:
-                memo.clear()
-                new = list(set(words))
-            memo.update((w, self._word(w)) for w in new)
-        return start + b"".join([memo[w] for w in words])
+        if len(self.memo) > MEMO_WORDS:
+            self.memo.clear()
+        return self.memo["\n" + first] + b"".join(map(self.memo.__getitem__, words))
 
 
 def to_planes(ids: np.ndarray) -> tuple[bytes, list[int]]:
