@@ -33,8 +33,17 @@ def test_repeated_strings_against_brute_force(docs):
     texts[13] = texts[11]
     texts |= {20 + i: noise(60) + line + noise(60) for i in range(8)}
     texts[30] = noise(20) + texts[5][10:170] + texts[12][150:330]
-    got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in drop_repeated_strings(docs([(k, v, "a") for k, v in texts.items()])).collect()}
-    assert got == {k: (len((texts[k] or "").encode()), v) for k, v in brute_force(texts).items()}
+    expected = {k: (len((texts[k] or "").encode()), v) for k, v in brute_force(texts).items()}
+    for task_anchors in (50_000, 10, 1):  # the smaller, the more anchors are too frequent for one task
+        rows = drop_repeated_strings(docs([(k, v, "a") for k, v in texts.items()]), task_anchors=task_anchors).collect()
+        assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in rows} == expected
+        assert len(rows) == len(texts)
+
+
+def test_repeated_strings_of_rows_with_a_common_key_or_none(docs):
+    one, other = words(0, 30), words(50, 30)
+    rows = drop_repeated_strings(docs([(1, one, "a"), (1, one, "a"), (1, other, "a"), (2, one, "a"), (2, "new " * 5 + other, "a"), (None, one, "a")])).collect()
+    assert sorted((r.doc_id or 0, r.kept.decode()) for r in rows) == [(0, one), (1, one), (1, one), (1, other), (2, ""), (2, "new " * 5)]
 
 
 def test_kept_texts_keep_their_columns(docs):

@@ -26,7 +26,8 @@ LENGTH = 100
 ANCHOR = 40
 AROUND = LENGTH - ANCHOR
 BYTES = constants(256, 5)
-PACK_ANCHORS = 50_000
+TASK_ANCHORS = 50_000
+SHARES = 1000
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -75,15 +76,17 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each listed anchor, those before it in reverse; columns key, text, ats, anchors."""
+    """The bytes around each listed anchor, those before it in reverse."""
     for batch in batches:
-        for key, text, ats, hashes in zip(*(batch.column(i) for i in range(4))):
-            text, ats = text.as_py().encode(), ats.values.to_numpy()
-            behind = [text[a + ANCHOR:a + LENGTH] for a in ats.tolist()]
-            before = [text[max(0, a - AROUND):a][::-1] for a in ats.tolist()]
+        for key, text_id, text, places in zip(*(batch.column(i) for i in range(4))):
+            text, places = text.as_py().encode(), places.values
+            ats = places.field("at")
+            behind = [text[a + ANCHOR:a + LENGTH] for a in ats.to_pylist()]
+            before = [text[max(0, a - AROUND):a][::-1] for a in ats.to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [hashes.values, pa.array(np.full(len(ats), key.as_py(), np.int64)), pa.array(ats), pa.array(before, pa.binary()), pa.array(behind, pa.binary())],
-                names=["anchor", "key", "at", "before", "behind"])
+                [places.field("anchor"), places.field("n"), pa.array(np.full(len(ats), key.as_py(), np.int64)),
+                 pa.array(np.full(len(ats), text_id.as_py(), np.int64)), ats, pa.array(before, pa.binary()), pa.array(behind, pa.binary())],
+                names=["anchor", "n", "key", "text_id", "at", "before", "behind"])
 
 
 def _padded(strings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -91,24 +94,18 @@ def _padded(strings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
             np.array([len(s) for s in strings], np.int64))
 
 
-def _classes(groups: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = order_suffixes(groups, suffixes)
-    return order, common_lengths(groups, suffixes, order)
-
-
-def repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
-    """(key, start, end) of what earlier strings around the same anchors cover."""
-    rows = rows.drop_duplicates(["key", "at"]).sort_values(["key", "at"], ignore_index=True)
-    # Equal surroundings are ordered once.
-    distinct, which = np.unique(pd.factorize(pd.MultiIndex.from_frame(rows[["anchor", "before", "behind"]]))[0], return_index=True)
-    alike = np.empty(len(rows), np.int64)
-    alike[:] = pd.factorize(pd.MultiIndex.from_frame(rows[["anchor", "before", "behind"]]))[0]
-    some = rows.iloc[which]
-    groups = pd.factorize(some["anchor"])[0]
-    (left, left_size), (right, right_size) = _padded(some["before"]), _padded(some["behind"])
-    (left_order, left_shared), (right_order, right_shared) = _classes(groups, left), _classes(groups, right)
-    n = len(distinct)
-    lowest, highest = np.full(n, LENGTH), np.full(n, -1)
+def repeated_starts(rows: pd.DataFrame) -> pd.DataFrame:
+    """(key, text_id, at, low, high): how far before an anchor strings start that an earlier place has too; -1 for none.
+
+    ``rows`` holds each surroundings of an anchor once, at its first place.
+    """
+    rows = rows.sort_values(["key", "text_id", "at"], ignore_index=True)
+    groups = pd.factorize(rows["anchor"])[0]
+    (left, left_size), (right, right_size) = _padded(rows["before"]), _padded(rows["behind"])
+    left_order, right_order = order_suffixes(groups, left), order_suffixes(groups, right)
+    left_shared, right_shared = common_lengths(groups, left, left_order), common_lengths(groups, right, right_order)
+    n = len(rows)
+    low, high = np.full(n, -1), np.full(n, -1)
     left_class, right_class = np.empty(n, np.int64), np.empty(n, np.int64)
     for a in range(AROUND + 1):  # strings that start a bytes before the anchor
         left_class[left_order] = np.cumsum(left_shared < a)
@@ -116,34 +113,59 @@ def repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
         whole = np.flatnonzero((left_size >= a) & (right_size >= AROUND - a))
         _, first, string = np.unique(left_class[whole] * (n + 1) + right_class[whole], return_index=True, return_inverse=True)
         later = whole[first[string] != np.arange(len(whole))]
-        lowest[later] = np.minimum(lowest[later], a)
-        highest[later] = a
-    # A repeat of the same surroundings is covered as far as they reach.
-    again = which[alike] != np.arange(len(rows))
-    fits = left_size + right_size >= AROUND
-    most, least = np.minimum(left_size, AROUND), AROUND - np.minimum(right_size, AROUND)
-    low = np.where(again & fits[alike], least[alike], lowest[alike])
-    high = np.where(again & fits[alike], most[alike], highest[alike])
-    found = high >= 0
-    at = rows["at"].to_numpy().astype(np.int64)
-    return pd.DataFrame({"key": rows["key"][found], "start": (at - high)[found], "end": (at - low + LENGTH)[found]})
+        low[later[low[later] < 0]] = a
+        high[later] = a
+    return rows[["key", "text_id", "at"]].assign(low=low, high=high)
+
+
+def _repeated_starts_of_frequent(rows: DataFrame) -> DataFrame:
+    """What ``repeated_starts`` returns, for anchors with more surroundings than a task should hold.
+
+    Every string is grouped by its digest. The places that come first go back to
+    their rows by place, which no two rows share, so that no join meets a frequent string.
+    """
+    sized = rows.select("key", "text_id", "at", "anchor", "before", "behind", F.octet_length("before").alias("left"), F.octet_length("behind").alias("right"))
+    fitting = F.sequence(AROUND - F.col("right"), "left")
+    sized = sized.where(F.col("left") + F.col("right") >= AROUND)
+    strings = sized.withColumn("a", F.explode(fitting)).withColumn(
+        "digest", F.unhex(F.md5(F.concat(F.expr("substring(before, 1, a)"), F.expr(f"substring(behind, 1, {AROUND} - a)")))))
+    firsts = (strings.groupBy("anchor", "a", "digest").agg(F.min(F.struct("key", "text_id", "at")).alias("first"))
+              .groupBy("first").agg(F.collect_set("a").alias("new")).select("first.*", "new"))
+    later = F.array_except(fitting, F.coalesce("new", F.array().cast("array<int>")))
+    return (sized.join(firsts, ["key", "text_id", "at"], "left").withColumn("later", later)
+            .select("key", "text_id", "at", F.coalesce(F.array_min("later"), F.lit(-1)).alias("low"), F.coalesce(F.array_max("later"), F.lit(-1)).alias("high")))
+
+
+def _spans(size: int, ats: list[int], starts: dict[int, tuple[int, int]]) -> list[list[int]]:
+    """Merged spans of a text that its anchors at ``ats`` show to be repeated.
+
+    Anchors without an entry in ``starts`` have the same surroundings as an earlier place.
+    """
+    merged: list[list[int]] = []
+    found = []
+    for at in ats:
+        left, right = min(at, AROUND), min(size - at - ANCHOR, AROUND)
+        low, high = starts.get(at, (AROUND - right, left if left + right >= AROUND else -1))
+        if high >= 0:
+            found.append([at - high, at - low + LENGTH])
+    for span in sorted(found):
+        if merged and span[0] <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], span[1])
+        else:
+            merged.append(span)
+    return merged
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their repeated spans, and these merged; columns key, text, copy, spans."""
+    """Texts without their repeated spans, and these merged; columns key, n_bytes, removed, kept."""
     for batch in batches:
         out = []
-        for key, text, copy, spans in zip(*(batch.column(i) for i in range(4))):
+        for key, text, copy, ats, starts in zip(*(batch.column(i) for i in range(5))):
             text = (text.as_py() or "").encode()
-            merged: list[list[int]] = []
             if copy.as_py():
                 merged = [[0, len(text)]] if len(text) >= LENGTH else []
             else:
-                for span in sorted((s["start"], s["end"]) for s in spans.as_py() or []):
-                    if merged and span[0] <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], span[1])
-                    else:
-                        merged.append(list(span))
+                merged = _spans(len(text), ats.as_py() or [], {s["at"]: (s["low"], s["high"]) for s in starts.as_py() or []})
             kept, end = [], 0
             for a, b in merged:
                 kept.append(text[end:a])
@@ -156,31 +178,52 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["key", "n_bytes", "removed", "kept"])
 
 
-def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _recurring(places: DataFrame) -> DataFrame:
+    """The rows of ``places`` whose anchor has another place, with the number ``n`` of places.
+
+    Fewer than ``SHARES`` anchors can hold more than that share of all places
+    each. These few are broadcast, so that their places stay where they are.
+    """
+    place = F.xxhash64("text_id", "at")
+    anchors_ = stored(places.groupBy("anchor").agg(F.count("*").alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
+                      .where("low <> high").select("anchor", "n"), "recurring-anchors")
+    share = places.count() // SHARES
+    frequent = F.broadcast(anchors_.where(F.col("n") > share))
+    return places.join(frequent, "anchor").unionByName(
+        places.join(frequent, "anchor", "left_anti").join(anchors_.where(F.col("n") <= share), "anchor"))
+
+
+def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", task_anchors: int = TASK_ANCHORS) -> DataFrame:
     """Per document its size, the byte spans ``removed`` (start, end) and the bytes ``kept``.
 
     A byte goes when any string of 100 bytes over it also starts earlier: in a
     document with a smaller key, or before it in the same one. Strings never
     cross documents and are judged on the input. Null texts are empty; texts under
-    100 bytes stay whole. Keys are integers; rows that share one should be equal,
-    and are then cut alike. Other columns are not read.
+    100 bytes stay whole. Keys are integers. Equal rows that share one are cut alike,
+    different ones stand in a fixed order; a row without a key loses nothing. Other columns are not read.
+    ``task_anchors`` is about how many anchors one task puts in order; an anchor with more places is compared over many tasks.
     """
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
-    firsts = source.where(F.octet_length("text") >= LENGTH).groupBy("text_id").agg(F.min("key").alias("key"))
-    places = source.where(F.octet_length("text") >= LENGTH).select("text_id", "text").mapInArrow(_anchor_rows, "anchor long, text_id long, at int")
-    group = Window.partitionBy("anchor")
-    place = F.struct("text_id", "at")
-    again = (places.withColumns({"low": F.min(place).over(group), "high": F.max(place).over(group)}).where("low <> high")
-             .groupBy("text_id").agg(F.collect_set(F.struct("at", "anchor")).alias("places")))
-    listed = stored(again.join(firsts, "text_id").select("key", F.col("places.at").alias("ats"), F.col("places.anchor").alias("anchors")), "repeated-anchors")
-    around = (source.select("key", "text").join(listed, "key").select("key", "text", "ats", "anchors")
-              .mapInArrow(_surroundings, "anchor long, key long, at int, before binary, behind binary"))
-    packs = max(1, -(-(listed.agg(F.sum(F.size("ats"))).head()[0] or 0) // PACK_ANCHORS))
-    spans = around.groupBy(F.pmod("anchor", F.lit(packs))).applyInPandas(repeated_spans, "key long, start long, end long")
-    by_text = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    found = stored(source.select("key", "text_id", F.octet_length("text").alias("size")).join(firsts.withColumnRenamed("key", "first"), "text_id", "left")
-                   .join(by_text, "key", "left").select("key", F.coalesce(F.col("first") < F.col("key"), F.lit(False)).alias("copy"), "spans"), "repeated-spans")
-    return (source.select("key", "text").join(found, "key", "left").select("key", "text", "copy", "spans")
+    long_texts = source.where(F.octet_length("text") >= LENGTH)
+    firsts = long_texts.groupBy("text_id").agg(F.min("key").alias("key")).where("key IS NOT NULL")
+    places = stored(long_texts.where("key IS NOT NULL").select("text_id", "text").mapInArrow(_anchor_rows, "anchor long, text_id long, at int"), "anchors")
+    again = _recurring(places).groupBy("text_id").agg(F.collect_set(F.struct("at", "anchor", "n")).alias("places"))
+    listed = stored(again.join(firsts, "text_id").select("key", "text_id", "places"), "repeated-anchors")
+    around = (source.join(listed, ["key", "text_id"]).select("key", "text_id", "text", "places")
+              .mapInArrow(_surroundings, "anchor long, n long, key long, text_id long, at int, before binary, behind binary"))
+    # What a passage's copies have in common collapses here, before any task orders it.
+    distinct = stored(around.groupBy("anchor", "n", "before", "behind").agg(F.min(F.struct("key", "text_id", "at")).alias("first"))
+                      .select("anchor", "n", "before", "behind", "first.*"), "surroundings")
+    few, many = distinct.where(F.col("n") <= task_anchors), distinct.where(F.col("n") > task_anchors)
+    packs = -(-few.count() // task_anchors) or 1
+    starts = (few.select("anchor", "key", "text_id", "at", "before", "behind").groupBy(F.pmod("anchor", F.lit(packs)))
+              .applyInPandas(repeated_starts, "key long, text_id long, at int, low int, high int").unionByName(_repeated_starts_of_frequent(many)))
+    by_text = starts.groupBy("key", "text_id").agg(F.collect_list(F.struct("at", "low", "high")).alias("starts"))
+    found = (firsts.join(listed.select("key", "text_id", F.col("places.at").alias("ats")), ["key", "text_id"], "left")
+             .join(by_text, ["key", "text_id"], "left").withColumn("first", F.lit(True)))
+    # Copies are known by not being their text's first row, so that no join meets a text with many copies.
+    copy = F.col("key").isNotNull() & F.col("first").isNull()
+    return (source.join(found, ["key", "text_id"], "left").select("key", "text", copy.alias("copy"), "ats", "starts")
             .mapInArrow(_cut, "key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary").withColumnRenamed("key", key))
 
 
