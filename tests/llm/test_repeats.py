@@ -78,3 +78,9 @@ def test_repeated_lines(docs):
     assert ([tuple(s) for s in got[3].removed], got[3].kept_text) == ([(2, 27)], "é\nend")
     assert got[4].removed == []
     assert drop_repeated_units(docs([])).collect() == []
+
+
+def test_repeated_lines_of_rows_with_a_common_key_or_none(docs):
+    line, other = "the same five words here", "another line of five words"
+    rows = drop_repeated_units(docs([(None, line, "a"), (1, line, "a"), (1, f"{other}\n{line}", "a"), (2, f"{line}\n{other}", "a")])).collect()
+    assert sorted((r.doc_id or 0, r.kept_text) for r in rows) == [(0, line), (1, other), (1, line), (2, "")]

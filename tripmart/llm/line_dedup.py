@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import read_table, stored
+from tripmart.llm.tables import read_table
 
 MIN_WORDS = 5
 GAP = r"[\x20\x09-\x0D]+"
@@ -27,21 +27,24 @@ def drop_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text"
     Units are what ``separator`` divides; those of at least ``min_words`` words
     count as equal when their normalised forms are. The first by key and
     position stays. Offsets count characters of the original text from 0. A
-    null or empty text has no units. Keys should be unique: rows that share one
-    count as one document for ranking and lose the same units. Columns other than key and text are not read.
+    null or empty text has no units. Keys should be unique: rows that share one, or
+    have none, count as one document for ranking, and a unit stays where any of them is
+    first. Columns other than key and text are not read.
     """
-    source = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    lines = F.split("_text", "\\Q" + separator + "\\E")
-    unit = normalised(F.col("unit"))
-    spread = source.select("_key", F.posexplode(lines).alias("nth", "unit")).withColumn("unit", unit)
-    spots = stored(spread.where(F.size(F.split("unit", " ")) >= min_words)
-                   .select("_key", "nth", F.unhex(F.md5("unit")).alias("digest")), "unit-digests")
-    # Counting before the join keeps a line that half the corpus has to one row per task.
-    repeated = (spots.groupBy("digest").agg(F.min(F.struct("_key", "nth")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("digest", "first"))
-    later = spots.join(repeated, "digest").where(F.struct("_key", "nth") != F.col("first"))
-    gone = later.groupBy("_key").agg(F.sort_array(F.collect_set("nth")).alias("gone")).withColumnRenamed("_key", "_gone_key")
-    return source.join(gone, F.col("_key") == F.col("_gone_key"), "left").select("_key", "_text", "gone").mapInPandas(
+    source = docs.select(F.col(key).cast("long").alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    units = F.split("_text", "\\Q" + separator + "\\E")
+
+    def counts(unit: Column) -> Column:
+        return F.size(F.split(unit, " ")) >= min_words
+
+    spread = source.select("_key", F.posexplode(units).alias("nth", "unit")).withColumn("unit", normalised(F.col("unit")))
+    # First occurrences go back to their documents by key. So a line that half the corpus
+    # has comes to one row per task, and no join meets it.
+    new = (spread.where(counts(F.col("unit"))).groupBy(F.unhex(F.md5("unit")).alias("digest")).agg(F.min(F.struct("_key", "nth")).alias("first"))
+           .groupBy(F.col("first._key").alias("_new_key")).agg(F.collect_set("first.nth").alias("new")))
+    judged = F.array_compact(F.transform(units, lambda unit, nth: F.when(counts(normalised(unit)), nth)))
+    gone = F.array_except(judged, F.coalesce("new", F.array().cast("array<int>")))
+    return source.join(new, F.col("_key").eqNullSafe(F.col("_new_key")), "left").select("_key", "_text", gone.alias("gone")).mapInPandas(
         _without_units(separator), "_key long, n_units long, removed array<struct<start: long, length: long>>, kept_text string"
     ).withColumnRenamed("_key", key)
 
@@ -52,7 +55,7 @@ def _without_units(separator: str):
             out = []
             for key, text, gone in zip(rows["_key"], rows["_text"], rows["gone"]):
                 units = text.split(separator)
-                if gone is None:
+                if not len(gone):
                     out.append((key, len(units), [], text))
                     continue
                 starts = [0, *accumulate(len(u) + len(separator) for u in units)]
