@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tripmart.llm.line_dedup import drop_repeated_units
+from tripmart.llm.line_dedup import documents_without_repeated_lines, drop_repeated_units
 from tripmart.llm.suffix_dedup import drop_repeated_strings, replace_with_kept
 from tripmart.llm.suffix_order import order_suffixes
 from tests.llm.conftest import words
@@ -84,3 +84,9 @@ def test_repeated_lines_of_rows_with_a_common_key_or_none(docs):
     line, other = "the same five words here", "another line of five words"
     rows = drop_repeated_units(docs([(None, line, "a"), (1, line, "a"), (1, f"{other}\n{line}", "a"), (2, f"{line}\n{other}", "a")])).collect()
     assert sorted((r.doc_id or 0, r.kept_text) for r in rows) == [(0, line), (1, other), (1, line), (2, "")]
+
+
+def test_short_repeated_lines_go_and_blank_ones_stay(spark, docs, tmp_path):
+    docs([(1, "All rights reserved.\n\nown\n ", "a"), (2, "\nall rights  reserved.\n \nown\nnew", "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_removed, r.kept_text) for r in documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {1: (0, "All rights reserved.\n\nown\n "), 2: (2, "\n \nnew")}

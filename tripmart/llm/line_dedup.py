@@ -26,7 +26,7 @@ def drop_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Units are what ``separator`` divides; those of at least ``min_words`` words
     count as equal when their normalised forms are. The first by key and
-    position stays. Offsets count characters of the original text from 0. A
+    position stays. Blank units always stay. Offsets count characters of the original text from 0. A
     null or empty text has no units. Keys should be unique: rows that share one, or
     have none, count as one document for ranking, and a unit stays where any of them is
     first. Columns other than key and text are not read.
@@ -35,7 +35,7 @@ def drop_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text"
     units = F.split("_text", "\\Q" + separator + "\\E")
 
     def counts(unit: Column) -> Column:
-        return F.size(F.split(unit, " ")) >= min_words
+        return (unit != "") & (F.size(F.split(unit, " ")) >= min_words)
 
     spread = source.select("_key", F.posexplode(units).alias("nth", "unit")).withColumn("unit", normalised(F.col("unit")))
     # First occurrences go back to their documents by key. So a line that half the corpus
@@ -68,6 +68,6 @@ def _without_units(separator: str):
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's remaining text, and the original offsets of the lines it loses."""
-    kept = drop_repeated_units(read_table(spark, data_dir, "documents"))
+    """Every document's remaining text, and the original offsets of the lines it loses, however short they are."""
+    kept = drop_repeated_units(read_table(spark, data_dir, "documents"), min_words=1)
     return kept.select("doc_id", "n_units", F.size("removed").cast("long").alias("n_removed"), "removed", "kept_text")
