@@ -8,7 +8,7 @@ import pytest
 from tripmart.llm.chat_format import format_conversations, parse_turns, read_back
 from tripmart.llm.mixing import fill_budget, mix_sources, repeat_to_mix
 from tripmart.llm.quality_rules import drop_low_quality, judge_quality
-from tripmart.llm.url_rules import judge_urls, mine_rules
+from tripmart.llm.url_rules import judge_urls, mine_rules, page_verdicts
 from tests.llm.conftest import words
 
 
@@ -82,3 +82,13 @@ def test_url_verdicts(spark):
                    7: ("b.net", "/fr", None, "allow"), 8: ("bad.org", "/spam/1", None, "block"), 9: ("good.org", "/1", None, "allow"),
                    10: ("netexample.com", "/en/1", "com/", "allow"), 11: ("h", "", None, "allow")}
     assert mine_rules(labelled.limit(0)).collect() == []
+
+
+def test_labels_reach_pages_by_the_document_in_their_url(spark, tmp_path):
+    # Made-up hosts; pages 0 to 59 show documents 59 to 0, the last 30 of them bad.
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    pages = [(i, f"http://{'spam' if i < 30 else 'news'}.org/en/{59 - i}{ends[i % 5]}") for i in range(60)] + [(60, None), (61, "http://spam.org/en/" + "9" * 30)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(d, int(d < 30), 0) for d in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.page_id: r.verdict for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {i: "block" if i < 30 or i == 61 else "allow" for i in range(62)}

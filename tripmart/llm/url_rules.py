@@ -56,6 +56,11 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda x: ~x.isin("host=", "path=")))
 
 
+def document_number(path: Column) -> Column:
+    """The number of the document that a page shows: the last path segment's, as in ``/en/4033.html``; else null."""
+    return F.regexp_extract(path, r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that go with bad pages: columns tokens, confidence, support.
 
@@ -94,10 +99,14 @@ def judge_urls(pages: DataFrame, mined: DataFrame, key: str = "page_id", url: st
         F.coalesce("given.verdict", "mined", F.lit("allow")).alias("verdict"))
 
 
+def label_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """URL ``tokens`` of the pages whose document has a label, and whether it is ``bad``."""
+    path = url_path(F.col("url"))
+    shown = pages.select(document_number(path).alias("doc_id"), url_tokens(url_host(F.col("url")), path).alias("tokens"))
+    return shown.join(labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")), "doc_id").select("tokens", "bad")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on all pages, with rules mined from those whose document has a label."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    labelled = pages.join(labels, "page_id").select(url_tokens(url_host(F.col("url")), url_path(F.col("url"))).alias("tokens"), "bad")
-    return judge_urls(pages, mine_rules(labelled))
+    return judge_urls(pages, mine_rules(label_pages(pages, read_table(spark, data_dir, "labels"))))
