@@ -118,3 +118,14 @@ def test_sql_over_the_stored_warehouse(spark, raw, tmp_path):
     assert got == {("revenue_by_month", "1"): 59.01, ("revenue_by_month", "2"): 5.0, ("trips_by_vendor", ONE): 2.0, ("trips_by_vendor", TWO): 1.0,
                    ("peak_hours", "8"): 2.0, ("peak_hours", "9"): 1.0, ("peak_hours", "23"): 1.0, ("avg_fare_by_weekday", "1"): 20.0,
                    ("avg_fare_by_weekday", "2"): 10.01, ("avg_fare_by_weekday", "5"): 6.0}
+
+
+def test_sql_adds_amounts_beyond_decimals(spark):
+    nan, inf = float("nan"), float("inf")
+    trips = [(1, 1, 1e21, 1e21), (1, 1, 5.0, 5.0), (1, 1, nan, nan), (1, 1, None, None), (2, 2, inf, inf), (2, 2, 1.0, 1.0), (3, 3, nan, nan), (4, 4, 1.005, 1.005), (5, 5, 1e21, 1e21)]
+    fact = spark.createDataFrame([(1, 8, *t) for t in trips], "VendorID int, pickup_hour int, pickup_month int, pickup_weekday int, fare_amount double, total_amount double")
+    fact.createOrReplaceTempView("fact_trip")
+    spark.createDataFrame([(1, ONE)], "vendor_id int, vendor_name string").createOrReplaceTempView("dim_vendor")
+    got = {(r.report, r["item"]): r.value for r in spark.sql(warehouse.SQL_REPORTS).collect()}
+    assert [got["revenue_by_month", str(i)] for i in range(1, 6)] == [1e21, inf, None, 1.01, 1e21]
+    assert [got["avg_fare_by_weekday", str(i)] for i in range(1, 6)] == [5e20, inf, None, 1.01, 1e21]

@@ -209,11 +209,15 @@ def scan_stage_month(spark: SparkSession, data_dir: str, zone: str = "curated",
     return lake.scan_stage_month(spark, root, zone, year, month).select(*columns)
 
 
-# Analysts' reports over the registered views. Exact decimals keep totals independent of row order.
+# Analysts' reports over the registered views. Exact decimals keep totals independent of row order;
+# amounts too large for them, infinity included, are added as doubles.
 SQL_REPORTS = """
 SELECT 'revenue_by_month' AS report, CAST(pickup_month AS STRING) AS item,
-       CAST(round(sum(try_cast(total_amount AS DECIMAL(38, 18))), 2) AS DOUBLE) AS value
-FROM fact_trip GROUP BY pickup_month
+       CASE WHEN large IS NULL THEN exact ELSE coalesce(exact, 0D) + large END AS value
+FROM (SELECT pickup_month,
+             CAST(round(sum(try_cast(total_amount AS DECIMAL(38, 18))) FILTER (WHERE abs(total_amount) < 1e15D), 2) AS DOUBLE) AS exact,
+             sum(total_amount) FILTER (WHERE abs(total_amount) >= 1e15D AND NOT isnan(total_amount)) AS large
+      FROM fact_trip GROUP BY pickup_month)
 UNION ALL
 SELECT 'trips_by_vendor', vendor_name, CAST(count(*) AS DOUBLE)
 FROM fact_trip JOIN dim_vendor ON VendorID = vendor_id GROUP BY vendor_name
@@ -222,8 +226,12 @@ UNION ALL
  FROM fact_trip GROUP BY pickup_hour ORDER BY count(*) DESC, pickup_hour LIMIT 5)
 UNION ALL
 SELECT 'avg_fare_by_weekday', CAST(pickup_weekday AS STRING),
-       CAST(round(avg(try_cast(fare_amount AS DECIMAL(38, 18))), 2) AS DOUBLE)
-FROM fact_trip GROUP BY pickup_weekday
+       CASE WHEN large IS NULL THEN mean ELSE coalesce(mean, 0D) + large / fares END
+FROM (SELECT pickup_weekday, fares, large, CAST(round(try_divide(exact, fares), 2) AS DOUBLE) AS mean
+      FROM (SELECT pickup_weekday, count(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS fares,
+                   sum(try_cast(fare_amount AS DECIMAL(38, 18))) FILTER (WHERE abs(fare_amount) < 1e15D) AS exact,
+                   sum(fare_amount) FILTER (WHERE abs(fare_amount) >= 1e15D AND NOT isnan(fare_amount)) AS large
+            FROM fact_trip GROUP BY pickup_weekday))
 """
 
 
