@@ -82,3 +82,17 @@ def test_vectors_against_brute_force(spark, spread, monkeypatch):
     close = unit @ unit.T >= 0.9
     rows = link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: r.n_links for r in rows} == {i: int(close[i].sum()) - 1 for i in range(400)}
+
+
+def test_vectors_of_every_length_link_among_themselves(spark, monkeypatch):
+    monkeypatch.setattr("tripmart.llm.vector_dedup.CELL_VECTORS", 40)
+    rng = np.random.default_rng(6)
+    vectors, expected = [], {}
+    for width, n in ((8, 200), (5, 100), (3, 20)):  # the last fits one cell
+        x = rng.normal(size=(9, width))[rng.integers(0, 9, n)] + 0.1 * rng.normal(size=(n, width))
+        x[1] = x[0]
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        expected |= {len(vectors) + i: int(c) - 1 for i, c in enumerate((unit @ unit.T >= 0.9).sum(axis=1))}
+        vectors += x.tolist()
+    got = link_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in got} == expected

@@ -1,6 +1,6 @@
 """Groups embedding vectors by cosine similarity, comparing only within cells of a spherical k-means.
 
-Equal vectors count once. Every vector has one home cell and visits each cell
+Equal vectors count once, and only vectors of one length are compared. Every vector has one home cell and visits each cell
 whose border it lies near enough to for a neighbour beyond it; so each link is
 seen in the home cells of both its ends and none is lost. Cells are compared
 in blocks of bounded size, and a block reports counts and a few connecting links.
@@ -20,7 +20,7 @@ from tripmart.llm.components import connected_components
 from tripmart.llm.tables import read_table, stored
 
 COSINE = 0.9
-# Centres are fitted on at most this many vectors; every vector is then assigned and compared.
+# Centres are fitted on at most this many vectors of each length; every vector is then assigned and compared.
 FIT_VECTORS = 20_000
 CELL_VECTORS = 2000
 MOST_CELLS = 1024
@@ -53,23 +53,28 @@ def spherical_centres(vectors: np.ndarray, k: int, seed: int = 11) -> np.ndarray
     return np.unique(centres, axis=0)
 
 
-def _to_cells(centres: np.ndarray, cosine: float):
+def _to_cells(centres: dict[int, np.ndarray], cosine: float):
+    """Deals vectors to cells by the centres for their length; a length without centres is one cell."""
     # Two unit vectors of at least this cosine are at most ``reach`` apart.
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    apart = {width: np.linalg.norm(c[:, None] - c[None], axis=2) for width, c in centres.items()}
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for at in range(0, len(rows), 4096):
-                part = rows.iloc[at:at + 4096]
-                unit = _unit(np.stack(part["vector"].to_numpy()).astype(np.float64))
-                near = unit @ centres.T
-                home = near.argmax(axis=1)
-                # Distance from the plane halfway between the home centre and each other one.
-                visits = near.max(axis=1, keepdims=True) - near <= reach * apart[home]
-                row, cell = np.nonzero(visits)
-                yield pd.DataFrame({"cell": cell, "at_home": cell == home[row], "id": part["id"].to_numpy()[row],
-                                    "copies": part["copies"].to_numpy()[row], "unit": list(unit[row])})
+            for width, alike in rows.groupby(rows["vector"].map(len)):
+                for at in range(0, len(alike), 4096):
+                    part = alike.iloc[at:at + 4096]
+                    unit = _unit(np.stack(part["vector"].to_numpy()).astype(np.float64))
+                    if width in centres:
+                        near = unit @ centres[width].T
+                        home = near.argmax(axis=1)
+                        # Distance from the plane halfway between the home centre and each other one.
+                        visits = near.max(axis=1, keepdims=True) - near <= reach * apart[width][home]
+                    else:
+                        home, visits = np.zeros(len(part), np.int64), np.ones((len(part), 1), bool)
+                    row, cell = np.nonzero(visits)
+                    yield pd.DataFrame({"cell": width * MOST_CELLS + cell, "at_home": cell == home[row], "id": part["id"].to_numpy()[row],
+                                        "copies": part["copies"].to_numpy()[row], "unit": list(unit[row])})
 
     return assign
 
@@ -105,21 +110,20 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     """Per vector: ``n_links``, ``component_id`` (the smallest key that links reach) and ``kept`` (whether it is that one).
 
     Vectors that are null, zero, or hold null or non-finite components link
-    with nothing, nor do those whose length differs from most others'. Keys should be unique
+    with nothing; others link with vectors of their own length. Keys should be unique
     integers. Other columns are not read; an empty table gives no rows.
     """
     values = F.transform(F.col(vector), lambda x: x.cast("double"))
     rows = stored(vectors.select(F.col(key).cast("long").alias("id"), values.alias("vector")), "vectors")
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf))) & F.exists("vector", lambda x: x != 0)
     fit = rows.where(F.coalesce(usable, F.lit(False)))
-    widths = fit.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").head()
-    fit = fit.where(F.size("vector") == (widths["width"] if widths else 0))
     distinct = stored(fit.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    n = distinct.count()
-    sample = distinct.select("vector").orderBy(F.xxhash64("id")).limit(FIT_VECTORS).toPandas()["vector"] if n else []
-    centres = (spherical_centres(_unit(np.stack(sample.to_numpy())), min(MOST_CELLS, -(-n // CELL_VECTORS)))
-               if n else np.zeros((1, 1)))
-    cells = stored(distinct.mapInPandas(_to_cells(centres, cosine), "cell int, at_home boolean, id long, copies long, unit array<double>"), "cells")
+    width = F.size("vector")
+    centres = {}
+    for large in distinct.groupBy(width.alias("width")).agg(F.count("*").alias("n")).where(F.col("n") > CELL_VECTORS).collect():
+        sample = distinct.where(width == large.width).select("vector").orderBy(F.xxhash64("id")).limit(FIT_VECTORS).toPandas()["vector"]
+        centres[large.width] = spherical_centres(_unit(np.stack(sample.to_numpy())), min(MOST_CELLS, -(-large.n // CELL_VECTORS)))
+    cells = stored(distinct.mapInPandas(_to_cells(centres, cosine), "cell long, at_home boolean, id long, copies long, unit array<double>"), "cells")
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     # Each vector at home asks all blocks of its cell; each vector there answers all blocks that ask.
     placed = cells.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
