@@ -42,6 +42,11 @@ def test_equal_rows_and_empty_tables(docs):
     assert link_similar(docs([])).collect() == []
 
 
+def test_rows_without_a_key_are_no_duplicates(docs):
+    kept = drop_similar(docs([(1, "x y", "a"), (2, "x y", "b"), (None, "x y", "c"), (None, "x y", "d"), (None, None, "e")])).collect()
+    assert sorted((r.doc_id or 0, r.source) for r in kept) == [(0, "c"), (0, "d"), (0, "e"), (1, "a")]
+
+
 def test_prefix_tree_finds_every_link():
     rng = random.Random(5)
     sets = [frozenset(rng.sample(range(60), rng.randint(1, 40))) for _ in range(30)]

@@ -54,6 +54,12 @@ def test_kept_texts_keep_their_columns(docs):
     assert replace_with_kept(docs([])).collect() == []
 
 
+def test_kept_texts_of_rows_without_a_key(docs):
+    text = words(0, 40)
+    rows = replace_with_kept(docs([(1, text, "a"), (2, text, "a"), (None, text, "b"), (None, text, "c"), (None, "", "d"), (None, None, "e")])).collect()
+    assert sorted((r.doc_id or 0, r.text, r.source) for r in rows) == [(0, text, "b"), (0, text, "c"), (1, text, "a")]
+
+
 def test_suffix_order_with_long_common_beginnings():
     rng = random.Random(4)
     strings = []

@@ -194,9 +194,13 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each linked group, the one with the smallest key, with the columns it came with."""
+    """One document of each linked group, the one with the smallest key, with the columns it came with.
+
+    Rows without a key all stay.
+    """
     kept = link_similar(docs, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("key"))
-    return with_row(docs, key).join(kept, "key", "left_semi").select("row.*")
+    rows = with_row(docs, key)
+    return rows.join(kept, "key", "left_semi").unionByName(rows.where("key IS NULL")).select("row.*")
 
 
 def documents_linked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -230,11 +230,12 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def replace_with_kept(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with what is left of their texts, without those of which nothing is left.
 
-    A character that loses some of its bytes goes as a whole.
+    A character that loses some of its bytes goes as a whole. A row without a key loses nothing.
     """
     kept = drop_repeated_strings(docs, key, text).mapInArrow(_as_text, "key long, kept string").dropDuplicates(["key"])
     left = with_row(docs.withColumn(text, F.lit("")), key).join(kept.where("kept <> ''"), "key")
-    return left.select(F.col("row").withField(text, F.col("kept")).alias("row")).select("row.*")
+    cut = left.select(F.col("row").withField(text, F.col("kept")).alias("row")).select("row.*")
+    return cut.unionByName(docs.where(F.col(key).isNull() & (F.col(text) != "")))
 
 
 def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
