@@ -60,6 +60,12 @@ def test_kept_texts_of_rows_without_a_key(docs):
     assert sorted((r.doc_id or 0, r.text, r.source) for r in rows) == [(0, text, "b"), (0, text, "c"), (1, text, "a")]
 
 
+def test_kept_texts_of_different_documents_with_one_key(docs):
+    one, other = words(0, 40), words(50, 40)
+    rows = replace_with_kept(docs([(1, one, "a"), (1, other, "b"), (1, "short", "c"), (2, "new " + other, "d")])).collect()
+    assert sorted((r.doc_id, r.text, r.source) for r in rows) == [(1, "short", "c"), (1, one, "a"), (1, other, "b"), (2, "new ", "d")]
+
+
 def test_suffix_order_with_long_common_beginnings():
     rng = random.Random(4)
     strings = []

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripmart.llm.suffix_order import common_lengths, order_suffixes
-from tripmart.llm.tables import read_table, stored, with_row
+from tripmart.llm.tables import read_table, stored
 from tripmart.llm.texthash import INVERSE_POWERS, POWERS, chunks, constants, mix, text_bytes
 
 LENGTH = 100
@@ -157,7 +157,7 @@ def _spans(size: int, ats: list[int], starts: dict[int, tuple[int, int]]) -> lis
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their repeated spans, and these merged; columns key, n_bytes, removed, kept."""
+    """Texts without their repeated spans, and these merged; columns key, n_bytes, removed, kept, text_id."""
     for batch in batches:
         out = []
         for key, text, copy, ats, starts in zip(*(batch.column(i) for i in range(5))):
@@ -174,8 +174,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sizes, removed, kept = zip(*out) if out else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-            names=["key", "n_bytes", "removed", "kept"])
+             pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()), batch.column(5)],
+            names=["key", "n_bytes", "removed", "kept", "text_id"])
 
 
 def _recurring(places: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def _recurring(places: DataFrame) -> DataFrame:
 
 
 def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", task_anchors: int = TASK_ANCHORS) -> DataFrame:
-    """Per document its size, the byte spans ``removed`` (start, end) and the bytes ``kept``.
+    """Per document its size, the byte spans ``removed`` (start, end), the bytes ``kept`` and ``text_id``, the hash of its text.
 
     A byte goes when any string of 100 bytes over it also starts earlier: in a
     document with a smaller key, or before it in the same one. Strings never
@@ -223,17 +223,19 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
              .join(by_text, ["key", "text_id"], "left").withColumn("first", F.lit(True)))
     # Copies are known by not being their text's first row, so that no join meets a text with many copies.
     copy = F.col("key").isNotNull() & F.col("first").isNull()
-    return (source.join(found, ["key", "text_id"], "left").select("key", "text", copy.alias("copy"), "ats", "starts")
-            .mapInArrow(_cut, "key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary").withColumnRenamed("key", key))
+    return (source.join(found, ["key", "text_id"], "left").select("key", "text", copy.alias("copy"), "ats", "starts", "text_id")
+            .mapInArrow(_cut, "key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text_id long").withColumnRenamed("key", key))
 
 
 def replace_with_kept(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with what is left of their texts, without those of which nothing is left.
 
     A character that loses some of its bytes goes as a whole. A row without a key loses nothing.
+    Different texts that share a key each keep their own rest.
     """
-    kept = drop_repeated_strings(docs, key, text).mapInArrow(_as_text, "key long, kept string").dropDuplicates(["key"])
-    left = with_row(docs.withColumn(text, F.lit("")), key).join(kept.where("kept <> ''"), "key")
+    kept = drop_repeated_strings(docs, key, text).mapInArrow(_as_text, "key long, text_id long, kept string").dropDuplicates(["key", "text_id"])
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), F.struct("*").alias("row"))
+    left = rows.withColumn("row", F.col("row").withField(text, F.lit(""))).join(kept.where("kept <> ''"), ["key", "text_id"])
     cut = left.select(F.col("row").withField(text, F.col("kept")).alias("row")).select("row.*")
     return cut.unionByName(docs.where(F.col(key).isNull() & (F.col(text) != "")))
 
@@ -241,7 +243,7 @@ def replace_with_kept(docs: DataFrame, key: str = "doc_id", text: str = "text")
 def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column(3)], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["key", "kept"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), texts], names=["key", "text_id", "kept"])
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
