@@ -1,9 +1,7 @@
-"""Shared fixtures: one local Spark session, and the test-data folder from TEST_DATA_DIR."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import math
-import os
 import sys
 from pathlib import Path
 
@@ -15,14 +13,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from tripmart.session import RECOMMENDED_CONF
 
 
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd; it must be given."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding the sf0.001, sf0.01 and sf0.1 tables")
-    return root.rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (SparkSession.builder.master("local[4]")
@@ -35,18 +25,3 @@ def spark(tmp_path_factory):
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
-
-
-def normalize(value):
-    """A comparable form of one cell: NaN and -0.0 made equal to themselves."""
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return 0.0 if value == 0 else value
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def as_bag(rows) -> list:
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)

@@ -1,8 +1,10 @@
-"""Small raw trip rows built by the tests, starting from one ordinary trip."""
+"""Small raw trip rows built by the tests, the folder of the test tables, and rows made comparable."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+import os
 
 from tripmart.schema import RAW_TRIP_SCHEMA
 
@@ -44,3 +46,26 @@ def raw_frame(spark, *rows):
 
 def at(h, m=0, s=0, us=0, day=7, month=1, year=2024):
     return dt.datetime(year, month, day, h, m, s, us)
+
+
+def data_root() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd; it must be given."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding the sf0.001, sf0.01 and sf0.1 tables")
+    return root.rstrip("/")
+
+
+def normalize(value):
+    """A comparable form of one cell: NaN and -0.0 made equal to themselves."""
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "NaN"
+        return 0.0 if value == 0 else value
+    if isinstance(value, (list, tuple)):
+        return tuple(normalize(v) for v in value)
+    return value
+
+
+def as_bag(rows) -> list:
+    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
+from tests.rows import data_root
 from tripmart.__main__ import main
 
 

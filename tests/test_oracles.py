@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from conftest import as_bag, data_root
+from tests.rows import as_bag, data_root
 from tripmart.plans import (
     checks, checks_sql, ingest, ingest_sql, reports, reports_sql, warehouse, warehouse_sql, zones, zones_sql,
 )

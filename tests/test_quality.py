@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rows import BASE, raw_frame, raw_row
+from tests.rows import BASE, raw_frame, raw_row
 from tripmart.operators import quality
 from tripmart.schema import FACT_EXTRA_REQUIRED, RAW_TRIP_SCHEMA, REQUIRED_COLUMNS
 from tripmart.sources.raw import MissingColumnsError, unify_layouts

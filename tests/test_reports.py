@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
-from rows import at, raw_frame, raw_row
+from tests.rows import at, data_root, raw_frame, raw_row
 from tripmart.operators import analytics, cleaning, features, star
 from tripmart.plans import reports, zones
 
