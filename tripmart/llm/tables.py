@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +30,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def with_row(df: DataFrame, key: str) -> DataFrame:
     """``key`` beside the whole ``row``, so that a join can't mix up columns of the same name."""
     return df.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+
+
+def in_batches(items: DataFrame, key: str, text: str, rows: int = 2000, size: int = 4 << 20) -> Iterator[pa.Table]:
+    """The rows of a table of queries as (key, text), in batches small enough to send to every task.
+
+    Batches follow a hash of the row and hold about ``rows`` rows and ``size`` bytes at most.
+    """
+    source = items.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text <> ''")
+    n, total = source.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    batches = max(-(-n // rows), -(-total // size))
+    for b in range(batches):
+        yield source.where(F.pmod(F.xxhash64("key", "text"), F.lit(batches)) == b).toArrow()

@@ -35,6 +35,9 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 FOLDED = constants(256, 1)
 FOLDED[65:91] = FOLDED[97:123]
 FOLDED[SPACE] = 0
+# Terms for search hold digits, letters and everything beyond ASCII; all other characters part them.
+TERMS = FOLDED.copy()
+TERMS[[b for b in range(128) if not chr(b).isalnum()]] = 0
 PLACES = constants(SHINGLE_WORDS, 2) | np.uint64(1)
 SHORT = constants(SHINGLE_WORDS, 3)
 
@@ -75,11 +78,14 @@ def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's hash in order, and the index of each text's first word (with the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's hash in order, and the index of each text's first word (with the end).
+
+    ``letters`` gives each byte's part in the hash, 0 for bytes that part words.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~SPACE[data]
+    inside = (letters != 0)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -88,7 +94,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     firsts = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), firsts
-    values = FOLDED[data]
+    values = letters[data]
     values *= POWERS.upto(len(data))
     return mix(np.add.reduceat(values, starts) * INVERSE_POWERS.upto(len(data))[starts]), firsts
 
