@@ -78,15 +78,28 @@ def test_vectors_link_at_the_threshold(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
+def vector_links(x):
+    """Every vector's number of links and the smallest index they reach."""
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.9
+    first = np.arange(len(x))
+    while (lower := np.where(close, first[None], len(x)).min(axis=1)).tolist() != first.tolist():
+        first = lower
+    return {i: (int(close[i].sum()) - 1, int(first[i])) for i in range(len(x))}
+
+
 @pytest.mark.parametrize("spread", [0.05, 0.6])
 def test_vectors_against_brute_force(spark, spread, monkeypatch):
     monkeypatch.setattr("tripmart.llm.vector_dedup.CELL_VECTORS", 40)
+    monkeypatch.setattr("tripmart.llm.vector_dedup.BLOCK", 30)
     rng = np.random.default_rng(3)
     x = rng.normal(size=(12, 8))[rng.integers(0, 12, 400)] + spread * rng.normal(size=(400, 8))
-    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    close = unit @ unit.T >= 0.9
-    rows = link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
-    assert {r.vec_id: r.n_links for r in rows} == {i: int(close[i].sum()) - 1 for i in range(400)}
+    x[7] = x[300]
+    expected, table = vector_links(x), spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(table, exact=True).collect()} == expected
+    near = {r.vec_id: r.n_links for r in link_vectors(table).collect()}
+    assert all(near[i] <= n for i, (n, _) in expected.items())
+    assert sum(near.values()) >= 0.9 * sum(n for n, _ in expected.values())
 
 
 def test_vectors_of_every_length_link_among_themselves(spark, monkeypatch):
@@ -99,5 +112,5 @@ def test_vectors_of_every_length_link_among_themselves(spark, monkeypatch):
         unit = x / np.linalg.norm(x, axis=1, keepdims=True)
         expected |= {len(vectors) + i: int(c) - 1 for i, c in enumerate((unit @ unit.T >= 0.9).sum(axis=1))}
         vectors += x.tolist()
-    got = link_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    got = link_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"), exact=True).collect()
     assert {r.vec_id: r.n_links for r in got} == expected

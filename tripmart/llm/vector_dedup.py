@@ -1,8 +1,7 @@
 """Groups embedding vectors by cosine similarity, comparing only within cells of a spherical k-means.
 
-Equal vectors count once, and only vectors of one length are compared. Every vector has one home cell and visits each cell
-whose border it lies near enough to for a neighbour beyond it; so each link is
-seen in the home cells of both its ends and none is lost. Cells are compared
+Equal vectors count once, and only vectors of one length are compared. Every vector joins the cells
+of its two nearest centres, so that two near vectors on either side of a border still meet. Cells are compared
 in blocks of bounded size, and a block reports counts and a few connecting links.
 """
 
@@ -26,6 +25,7 @@ CELL_VECTORS = 2000
 MOST_CELLS = 1024
 BLOCK = 2048
 FIT_ROUNDS = 8
+NEAREST = 2
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -53,68 +53,87 @@ def spherical_centres(vectors: np.ndarray, k: int, seed: int = 11) -> np.ndarray
     return np.unique(centres, axis=0)
 
 
-def _to_cells(centres: dict[int, np.ndarray], cosine: float):
-    """Deals vectors to cells by the centres for their length; a length without centres is one cell."""
+def _to_cells(centres: dict[int, np.ndarray], cosine: float, exact: bool):
+    """Deals vectors to cells by the centres for their length; a length without centres is one cell.
+
+    ``other`` is a vector's second cell, or -1. If ``exact``, a vector joins every cell across whose border it may have a neighbour.
+    """
     # Two unit vectors of at least this cosine are at most ``reach`` apart.
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
-    apart = {width: np.linalg.norm(c[:, None] - c[None], axis=2) for width, c in centres.items()}
+    apart = {width: np.linalg.norm(c[:, None] - c[None], axis=2) for width, c in centres.items()} if exact else {}
+
+    def cells_of(width: int, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        if width not in centres:
+            one = np.zeros(len(unit), np.int64)
+            return np.arange(len(unit)), one, one, one - 1
+        near = unit @ centres[width].T
+        home = near.argmax(axis=1)
+        if exact:  # compares the distance from the plane halfway between the home centre and each other one
+            row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach * apart[width][home])
+            return row, cell, home[row], np.full(len(row), -1)
+        nearest = np.argsort(-near, axis=1, kind="stable")[:, :NEAREST]
+        row = np.repeat(np.arange(len(unit)), nearest.shape[1])
+        return row, nearest.ravel(), home[row], nearest[:, ::-1].ravel() if nearest.shape[1] == NEAREST else np.full(len(row), -1)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for width, alike in rows.groupby(rows["vector"].map(len)):
                 for at in range(0, len(alike), 4096):
                     part = alike.iloc[at:at + 4096]
-                    unit = _unit(np.stack(part["vector"].to_numpy()).astype(np.float64))
-                    if width in centres:
-                        near = unit @ centres[width].T
-                        home = near.argmax(axis=1)
-                        # Distance from the plane halfway between the home centre and each other one.
-                        visits = near.max(axis=1, keepdims=True) - near <= reach * apart[width][home]
-                    else:
-                        home, visits = np.zeros(len(part), np.int64), np.ones((len(part), 1), bool)
-                    row, cell = np.nonzero(visits)
-                    yield pd.DataFrame({"cell": width * MOST_CELLS + cell, "at_home": cell == home[row], "id": part["id"].to_numpy()[row],
-                                        "copies": part["copies"].to_numpy()[row], "unit": list(unit[row])})
+                    row, cell, home, other = cells_of(width, _unit(np.stack(part["vector"].to_numpy()).astype(np.float64)))
+                    base = width * MOST_CELLS
+                    yield pd.DataFrame({"cell": base + cell, "home": base + home, "other": np.where(other < 0, -1, base + other), "id": part["id"].to_numpy()[row],
+                                        "copies": part["copies"].to_numpy()[row], "vector": part["vector"].to_numpy()[row]})
 
     return assign
 
 
-def _compare(cosine: float):
+def _compare(cosine: float, exact: bool):
+    def counted(own: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
+        """Which pairs count for ``own`` in this cell: all in its home, and elsewhere those that don't meet in its home too."""
+        home, cell = own["home"].to_numpy()[:, None], own["cell"].to_numpy()[:, None]
+        return (home == cell) | (others["other"].to_numpy()[None] != home) & (not exact)
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        asks = rows["asks"].to_numpy()
-        own, other = rows[asks], rows[rows["answers"].to_numpy()]
-        ids, other_ids, copies = own["id"].to_numpy(), other["id"].to_numpy(), other["copies"].to_numpy()
-        if not len(own) or not len(other):
+        low, high = (rows[(rows["block"] == rows[side]).to_numpy()] for side in ("low", "high"))
+        if not len(low) or not len(high):
             return pd.DataFrame({"id": [], "links": [], "to": []}).astype("int64")
-        linked = np.stack(own["unit"].to_numpy()) @ np.stack(other["unit"].to_numpy()).T >= cosine
-        linked &= ids[:, None] != other_ids[None]
-        counts = linked @ copies
+        ids, other_ids = low["id"].to_numpy(), high["id"].to_numpy()
+        units = [_unit(np.stack(part["vector"].to_numpy()).astype(np.float64)) for part in (low, high)]
+        linked = (units[0] @ units[1].T >= cosine) & (ids[:, None] != other_ids[None])
+        counts = (linked & counted(low, high)) @ high["copies"].to_numpy()
+        other_counts = low["copies"].to_numpy() @ (linked & counted(high, low).T)
+        if rows["low"].iat[0] == rows["high"].iat[0]:  # a block with itself: both sides are the same vectors
+            other_counts = np.zeros_like(other_counts)
         # Connecting links: spread the smallest id over the links until nothing changes.
-        low, other_low, top = ids.copy(), other_ids.copy(), np.iinfo(np.int64).max
+        least, other_least, top = ids.copy(), other_ids.copy(), np.iinfo(np.int64).max
         some, some_other = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
         inner = linked[np.ix_(some, some_other)]
         while len(some):
-            before = low[some].copy(), other_low[some_other].copy()
-            low[some] = np.minimum(low[some], np.where(inner, other_low[some_other][None], top).min(axis=1))
-            other_low[some_other] = np.minimum(other_low[some_other], np.where(inner, low[some][:, None], top).min(axis=0))
-            if (low[some] == before[0]).all() and (other_low[some_other] == before[1]).all():
+            before = least[some].copy(), other_least[some_other].copy()
+            least[some] = np.minimum(least[some], np.where(inner, other_least[some_other][None], top).min(axis=1))
+            other_least[some_other] = np.minimum(other_least[some_other], np.where(inner, least[some][:, None], top).min(axis=0))
+            if (least[some] == before[0]).all() and (other_least[some_other] == before[1]).all():
                 break
         return pd.DataFrame({"id": np.concatenate([ids[some], other_ids[some_other]]),
-                             "links": np.concatenate([counts[some], np.zeros(len(some_other), np.int64)]).astype(np.int64),
-                             "to": np.concatenate([low[some], other_low[some_other]])})
+                             "links": np.concatenate([counts[some], other_counts[some_other]]).astype(np.int64),
+                             "to": np.concatenate([least[some], other_least[some_other]])})
 
     return compare
 
 
-def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = COSINE) -> DataFrame:
+def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = COSINE, exact: bool = False) -> DataFrame:
     """Per vector: ``n_links``, ``component_id`` (the smallest key that links reach) and ``kept`` (whether it is that one).
 
+    No pair below ``cosine`` links. A pair at or above it is found when the two share one of their two nearest
+    cells, as nearly all do; tables of up to ``CELL_VECTORS`` vectors have one cell. ``exact`` finds every
+    pair, and in many dimensions compares almost everything with everything.
+
     Vectors that are null, zero, or hold null or non-finite components link
     with nothing; others link with vectors of their own length. Keys should be unique
     integers. Other columns are not read; an empty table gives no rows.
     """
-    values = F.transform(F.col(vector), lambda x: x.cast("double"))
-    rows = stored(vectors.select(F.col(key).cast("long").alias("id"), values.alias("vector")), "vectors")
+    rows = stored(vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")), "vectors")
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf))) & F.exists("vector", lambda x: x != 0)
     fit = rows.where(F.coalesce(usable, F.lit(False)))
     distinct = stored(fit.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
@@ -122,19 +141,16 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     centres = {}
     for large in distinct.groupBy(width.alias("width")).agg(F.count("*").alias("n")).where(F.col("n") > CELL_VECTORS).collect():
         sample = distinct.where(width == large.width).select("vector").orderBy(F.xxhash64("id")).limit(FIT_VECTORS).toPandas()["vector"]
-        centres[large.width] = spherical_centres(_unit(np.stack(sample.to_numpy())), min(MOST_CELLS, -(-large.n // CELL_VECTORS)))
-    cells = stored(distinct.mapInPandas(_to_cells(centres, cosine), "cell long, at_home boolean, id long, copies long, unit array<double>"), "cells")
+        centres[large.width] = spherical_centres(_unit(np.stack(sample.to_numpy()).astype(np.float64)), min(MOST_CELLS, -(-large.n // CELL_VECTORS)))
+    kind = rows.schema["vector"].dataType.simpleString()
+    cells = distinct.mapInPandas(_to_cells(centres, cosine, exact), f"cell long, home long, other long, id long, copies long, vector {kind}")
+    cells = stored(cells, "cells")
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # Each vector at home asks all blocks of its cell; each vector there answers all blocks that ask.
+    # Each block of a cell meets every block of it once.
     placed = cells.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    meets = F.array_union(F.when(F.col("at_home"), F.transform(every, lambda b: F.struct(F.col("block").alias("ask"), b.alias("answer"))))
-                          .otherwise(F.array().cast("array<struct<ask:int,answer:int>>")),
-                          F.transform(every, lambda b: F.struct(b.alias("ask"), F.col("block").alias("answer"))))
-    met = placed.withColumn("meet", F.explode(meets)).select(
-        "cell", "meet.*", "id", "copies", "unit", (F.col("at_home") & (F.col("block") == F.col("meet.ask"))).alias("asks"),
-        (F.col("block") == F.col("meet.answer")).alias("answers"))
-    found = stored(met.groupBy("cell", "ask", "answer").applyInPandas(_compare(cosine), "id long, links long, to long"), "vector-links")
+    met = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "cell", "home", "other", "id", "copies", "vector", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    found = stored(met.groupBy("cell", "low", "high").applyInPandas(_compare(cosine, exact), "id long, links long, to long"), "vector-links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     answer = (distinct.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
