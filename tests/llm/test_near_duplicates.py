@@ -35,6 +35,26 @@ def test_threshold_is_inclusive_and_links_chain(docs):
     assert {k: v[1] for k, v in got.items()} == {3: 2, 2: 2, 9: 2, 7: 2, 1: 1}
 
 
+def test_groups_of_texts_against_brute_force(docs):
+    rng = random.Random(11)
+    texts = [words(1000 * i, rng.randint(1, 60)).split() for i in range(25)]
+    for _ in range(150):
+        text = list(rng.choice(texts))
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(text) + 1)
+            text[at:at + rng.randint(0, 2)] = [f"new{rng.randrange(50)}"] * rng.randint(0, 1)
+        texts.append(text)
+    sets = [{tuple(t[i:i + 5]) for i in range(max(1, len(t) - 4))} if t else set() for t in texts]
+    first = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+    got = linked(link_similar(docs([(i, " ".join(t), "a") for i, t in enumerate(texts)])))
+    assert got == {i: (len(s), f) for i, (s, f) in enumerate(zip(sets, first))}
+
+
 def test_equal_rows_and_empty_tables(docs):
     kept = drop_similar(docs([(1, "x y", "a"), (1, "x y", "a"), (2, "x y", "a")]))
     assert [r.doc_id for r in kept.collect()] == [1, 1]

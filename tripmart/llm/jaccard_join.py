@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import read_table, stored, with_row
+from tripmart.llm.tables import maybe_among, read_table, stored, with_row
 from tripmart.llm.texthash import constants, mix, shingle_sets
 
 BANDS, ROWS = 40, 4
@@ -178,18 +178,23 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
               .join(families.join(sized, "component"), F.col("set_id") == F.col("node"))
               .select("key", "set_id", F.col("component").alias("family"), F.ceil(F.col("sets") / BLOCK_SETS).cast("int").alias("parts")))
     chosen = stored(chosen, "families")
-    packs = max(1, -(-chosen.count() // BLOCK_SETS))
-    texts = source.join(chosen, "key").select("family", "set_id", F.struct(F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), "parts").alias("part"), "text")
+    n = chosen.count()
+    packs = max(1, -(-n // BLOCK_SETS))
+    texts = maybe_among(source, chosen, n).join(chosen, "key").select("family", "set_id", F.struct(F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), "parts").alias("part"), "text")
     sets = texts.mapInArrow(_with_sets, "family long, set_id long, part struct<part: int, parts: int>, shingles binary")
     met = (sets.select("family", "set_id", "shingles", "part.*").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"),
                          "pack": F.when(F.col("parts") > 1, F.col("family")).otherwise(F.pmod("family", F.lit(packs)))}))
     links = met.groupBy("pack", "low", "high").applyInPandas(_link_families, "a long, b long")
     groups = connected_components(links)
-    labelled = (described.join(groups, F.col("set_id") == F.col("node"), "left")
-                .select("key", "n_shingles", F.coalesce("component", "set_id").alias("label")))
-    firsts = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("key").alias("first"))
-    return labelled.join(firsts, "label", "left").select(
+    # Only texts that occur again or link with others need a look at their group; the rest stand for themselves.
+    sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    shared = (sets.join(groups, F.col("set_id") == F.col("node"), "left").where("copies > 1 OR component IS NOT NULL")
+              .select("set_id", "key", F.coalesce("component", "set_id").alias("label")))
+    shared = stored(shared, "shared-sets")
+    least = stored(shared.groupBy("label").agg(F.min("key").alias("first")), "least-keys")
+    firsts = stored(shared.join(least, "label").select("set_id", "first"), "first-keys")
+    return described.join(firsts, "set_id", "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("first", "key").alias("component_id"))
 
 

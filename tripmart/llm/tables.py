@@ -32,6 +32,26 @@ def with_row(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(key).alias("key"), F.struct("*").alias("row"))
 
 
+BITMAP_BITS = 1 << 15  # of one row that Spark's bitmap aggregate gives
+MOST_BITMAPS = 1 << 12
+
+
+def maybe_among(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not among ``keys``, and without moving any.
+
+    A bitmap marks the hashes of the keys. It is sent to all tasks and has 16 bits a key, but 16 MB at
+    most, whatever the number of keys; beyond that fewer rows are left out.
+    """
+    spread = BITMAP_BITS * min(MOST_BITMAPS, -(-16 * n_keys // BITMAP_BITS) or 1)
+    hashed = F.pmod(F.xxhash64("key"), F.lit(spread))
+    # Bits are numbered within a bitmap from its lowest byte on.
+    bitmaps = (keys.select(hashed.alias("hash")).groupBy(F.expr(f"hash div {BITMAP_BITS}").alias("bitmap"))
+               .agg(F.bitmap_construct_agg(F.col("hash") % BITMAP_BITS).alias("bits")))
+    marked = f"shiftright(cast(conv(hex(substring(bits, cast(hash % {BITMAP_BITS} div 8 + 1 as int), 1)), 16, 10) as int), cast(hash % 8 as int)) % 2 = 1"
+    return (rows.withColumn("hash", hashed).withColumn("bitmap", F.expr(f"hash div {BITMAP_BITS}"))
+            .join(F.broadcast(bitmaps), "bitmap").where(marked).select(*rows.columns))
+
+
 def in_batches(items: DataFrame, key: str, text: str, rows: int = 2000, size: int = 4 << 20) -> Iterator[pa.Table]:
     """The rows of a table of queries as (key, text), in batches small enough to send to every task.
 
