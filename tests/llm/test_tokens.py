@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from tripmart.llm.memo import Memo
 from tripmart.llm.pieces import PieceModel, encode_pieces, model_bytes
 from tripmart.llm.token_files import from_planes, read_token_digests, to_planes, tokenizer_text, write_token_chunks
 
@@ -43,14 +44,26 @@ def test_planes_round_trip():
         assert (from_planes(planes, ends) == ids).all() and len(ends) == 4 * -(-n // 65_536)
 
 
-def test_stored_chunks_give_back_all_ids(docs):
+@pytest.mark.parametrize("spelled", [False, True])
+def test_stored_chunks_give_back_all_ids(docs, spelled):
     tokenizer = Tokenizer.from_str(tokenizer_text())
-    tokenizer.encode_special_tokens = True
-    rows = [(10 * i, text, "a") for i, text in enumerate(TEXTS)] + [(5, None, "a")]
-    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in read_token_digests(write_token_chunks(docs(rows), tokenizer_text(), 2)).collect()}
+    tokenizer.encode_special_tokens = spelled
+    texts = [*TEXTS, "<|endoftext|>", "a  <|endoftext|>b <|endoftext|>\n<|endof"]
+    rows = [(10 * i, text, "a") for i, text in enumerate(texts)] + [(5, None, "a")]
+    chunks = write_token_chunks(docs(rows), tokenizer_text(), 2, spell_specials=spelled)
+    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in read_token_digests(chunks).collect()}
     start = 0
     for key, text, _ in sorted(rows, key=lambda r: r[0]):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert got[key] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert read_token_digests(write_token_chunks(docs([]), tokenizer_text(), 2)).collect() == []
+
+
+def test_memo_keeps_frequent_words_and_stays_small():
+    asked = []
+    memo = Memo(lambda w: asked.append(w) or w.encode(), 10)
+    for i in range(200):
+        assert memo["often"] == b"often" and memo[f"word{i}"] == f"word{i}".encode()
+        assert len(memo) + len(memo.older) <= 20
+    assert asked.count("often") == 1 and len(asked) == 201

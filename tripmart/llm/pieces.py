@@ -22,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.memo import Memo
 from tripmart.llm.tables import read_table
 
 SPACE_MARK = "▁"
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 200_000
+MEMO_PAIRS = 400_000
 
 
 class PieceModel:
@@ -66,7 +68,7 @@ class PieceModel:
         self.parts = re.compile(f"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +")
         self.follows: dict[str, dict[str, bool]] = defaultdict(dict)
         self.pairs = 0
-        self.memo: dict[str, bytes] = {}
+        self.memo = Memo(lambda part: self._encode_part(part.replace(" ", SPACE_MARK)), MEMO_WORDS)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging, best score first and leftmost among equals."""
@@ -83,7 +85,7 @@ class PieceModel:
 
     def may_follow(self, before: str, piece: str) -> bool:
         """Whether the two pieces are the encoding of their joined text; ``before`` is empty at the start."""
-        if self.pairs > 2 * MEMO_WORDS:
+        if self.pairs > MEMO_PAIRS:
             self.follows.clear()
             self.pairs = 0
         self.pairs += 1
@@ -149,16 +151,8 @@ class PieceModel:
         marked = " " + text.replace(SPACE_MARK, " ")
         if not self.words_part:
             return self._encode_part(marked.replace(" ", SPACE_MARK))
-        parts, memo = self.parts.findall(marked), self.memo
-        for part in set(parts):
-            if part not in memo:
-                if len(part) > 64:
-                    continue
-                memo[part] = self._encode_part(part.replace(" ", SPACE_MARK))
-        coded = b"".join([memo[p] if p in memo else self._encode_part(p.replace(" ", SPACE_MARK)) for p in parts])
-        if len(memo) > MEMO_WORDS:
-            memo.clear()
-        return coded
+        # Long parts seldom come again.
+        return b"".join([self.memo[part] if len(part) <= 64 else self._encode_part(part.replace(" ", SPACE_MARK)) for part in self.parts.findall(marked)])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space mark that encoding puts first."""

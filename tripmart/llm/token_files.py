@@ -13,7 +13,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tripmart.llm.memo import Memo
 from tripmart.llm.tables import read_table, stored
 
 BLOCK = 65_536
@@ -35,7 +36,7 @@ CHUNK_TYPE = "shard int, chunk int, keys array<long>, lengths array<long>, n_ids
 ALONE = re.compile(r"(?<=\S) (?=\S)")
 # So it does on both sides of a single newline.
 LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 200_000
 # Byte-level vocabularies write each byte as one character: printable Latin-1 as it is, the others in order from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(0x100, 0x200)))
@@ -44,26 +45,20 @@ SPACE_LETTER = chr(BYTE_LETTERS[ord(" ")])
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
-class _Memo(dict):
-    """Ids of the words met, each encoded when first asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(word)
-        return ids
-
-
 class WordEncoder:
-    """Byte-level BPE ids of whole texts as little-endian 32-bit integers, each distinct word encoded once."""
+    """Byte-level BPE ids of whole texts as little-endian 32-bit integers, frequent words encoded once.
+
+    Like the library, it gives the tokenizer's special tokens their own ids wherever a text spells them out.
+    With ``spell_specials`` they are text like any other, so that no document can forge an end mark.
+    """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, spell_specials: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.memo = _Memo(self._word)  # words behind a space as they are, those that begin a line behind a newline
+        self.tokenizer.encode_special_tokens = spell_specials
+        self.specials = [] if spell_specials else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.memo = Memo(self._word, MEMO_WORDS)  # words behind a space as they are, those that begin a line behind a newline
         self.line_end = self._ids(["\n"])[0]
 
     def _word(self, word: str) -> bytes:
@@ -83,6 +78,8 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
+        if any(special in text for special in self.specials):
+            return self._ids([text])[0]
         return self.line_end.join([self._line(line) for line in LINE_END.split(text)])
 
     def _line(self, text: str) -> bytes:
@@ -90,8 +87,6 @@ class WordEncoder:
         if " ".join(words) != text:  # other gaps than single spaces
             words = ALONE.split(text)
         first, *words = words or [""]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
         return self.memo["\n" + first] + b"".join(map(self.memo.__getitem__, words))
 
 
@@ -116,12 +111,12 @@ def from_planes(planes: bytes, ends: list[int]) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def loaded(tokenizer_json: str) -> WordEncoder:
+def loaded(tokenizer_json: str, spell_specials: bool) -> WordEncoder:
     """The encoder with the words it has met, kept for a worker's next tasks."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, spell_specials)
 
 
-def _write_chunks(tokenizer_json: str, end_id: int):
+def _write_chunks(tokenizer_json: str, end_id: int, spell_specials: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def chunk(n: int, keys: list, texts: list[bytes]) -> pa.RecordBatch:
@@ -135,7 +130,7 @@ def _write_chunks(tokenizer_json: str, end_id: int):
             names=["shard", "chunk", "keys", "lengths", "n_ids", "plane_ends", "planes"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, n, keys, texts, held = loaded(tokenizer_json), 0, [], [], 0
+        encoder, n, keys, texts, held = loaded(tokenizer_json, spell_specials), 0, [], [], 0
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1)):
                 keys.append(key.as_py())
@@ -150,17 +145,18 @@ def _write_chunks(tokenizer_json: str, end_id: int):
     return write
 
 
-def write_token_chunks(docs: DataFrame, tokenizer_json: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def write_token_chunks(docs: DataFrame, tokenizer_json: str, end_id: int, key: str = "doc_id", text: str = "text",
+                       spell_specials: bool = False) -> DataFrame:
     """Encode, order by ``key`` and store all documents; the stored chunks.
 
     Each document ends with ``end_id``; a null or empty text is that id alone.
     Rows that share a key stay, side by side. An empty table has no chunks.
-    Other columns are not read.
+    Other columns are not read. ``spell_specials``: see ``WordEncoder``.
     """
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = source.repartitionByRange(parts, "key").sortWithinPartitions("key")
-    return stored(ordered.mapInArrow(_write_chunks(tokenizer_json, end_id), CHUNK_TYPE), "token-chunks")
+    return stored(ordered.mapInArrow(_write_chunks(tokenizer_json, end_id, spell_specials), CHUNK_TYPE), "token-chunks")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
