@@ -8,6 +8,9 @@ writes for its own use live under the cluster's checkpoint folder
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +37,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_named: ContextVar[list[str] | None] = ContextVar("named work folders", default=None)
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
-    return f"{checkpoint_dir(spark)}/tripmart-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark)}/tripmart-{label}-{uuid.uuid4().hex[:12]}"
+    if _named.get() is not None:
+        _named.get().append(path)
+    return path
+
+
+@contextmanager
+def passing_work_dirs(spark: SparkSession) -> Iterator[None]:
+    """Removes the folders that ``work_dir`` names inside, at the end. What reads them must be stored by then."""
+    outer = _named.set([])
+    try:
+        yield
+    finally:
+        paths = _named.get()
+        _named.reset(outer)
+        for path in paths:
+            remove_work_dir(spark, path)
 
 
 def remove_work_dir(spark: SparkSession, path: str) -> None:
