@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 
@@ -98,7 +99,27 @@ def test_repeated_lines_of_rows_with_a_common_key_or_none(docs):
     assert sorted((r.doc_id or 0, r.kept_text) for r in rows) == [(0, line), (1, other), (1, line), (2, "")]
 
 
-def test_short_repeated_lines_go_and_blank_ones_stay(spark, docs, tmp_path):
-    docs([(1, "All rights reserved.\n\nown\n ", "a"), (2, "\nall rights  reserved.\n \nown\nnew", "a")]).write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: (r.n_removed, r.kept_text) for r in documents_without_repeated_lines(spark, str(tmp_path)).collect()}
-    assert got == {1: (0, "All rights reserved.\n\nown\n "), 2: (2, "\n \nnew")}
+def test_short_repeated_lines_go_and_blank_ones_stay(docs):
+    rows = drop_repeated_units(docs([(1, "All rights reserved.\n\nown\n ", "a"), (2, "\nall rights  reserved.\n \nown\nnew", "a")]), min_words=1).collect()
+    assert {r.doc_id: (len(r.removed), r.kept_text) for r in rows} == {1: (0, "All rights reserved.\n\nown\n "), 2: (2, "\n \nnew")}
+
+
+def test_repeated_sentences_against_brute_force(spark, docs, tmp_path):
+    rng = random.Random(12)
+    stock = [f"{words(20 * i, rng.choice([3, 9, 10, 15]))}{rng.choice('.!?')}" for i in range(30)]
+    texts = {i: "".join(rng.choice(stock) + rng.choice([" ", "  ", "\n", "\n\n", ""]) for _ in range(rng.randint(0, 12))) for i in range(60)} | {99: None}
+    docs([(k, t, "a") for k, t in texts.items()]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    seen = set()
+    for key, text in texts.items():
+        expected, at = [], 0
+        for unit in re.split(r"(\n|(?<=[.!?]) +)", text or ""):  # units and what parts them in turn
+            form = " ".join(unit.lower().split())
+            if len(form.split()) >= 10:
+                if form in seen:
+                    expected.append((at, len(unit)))
+                seen.add(form)
+            at += len(unit)
+        assert [tuple(s) for s in got[key].removed] == expected and got[key].n_removed == len(expected)
+        left = "".join(c for i, c in enumerate(text or "") if not any(a <= i < a + n for a, n in expected))
+        assert got[key].kept_text.split() == left.split() and (expected or got[key].kept_text == (text or ""))

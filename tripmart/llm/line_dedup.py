@@ -1,9 +1,9 @@
-"""Removes lines that an earlier document, or an earlier line of the same one, already has."""
+"""Removes lines or sentences that an earlier document, or an earlier place in the same one, already has."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tripmart.llm.tables import read_table
 
 MIN_WORDS = 5
+# Patterns of what parts units. A sentence ends with its line, or at an end mark with spaces behind it.
+LINES = "\n"
+SENTENCES = r"\n|(?<=[.!?]) +"
+# Shorter sentences are common phrases more often than copied text.
+SENTENCE_WORDS = 10
 GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -20,19 +25,20 @@ def normalised(unit: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(unit), GAP, " "))
 
 
-def drop_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text", separator: str = "\n",
+def drop_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text", separator: str = LINES,
                         min_words: int = MIN_WORDS) -> DataFrame:
     """Every document's ``kept_text`` and the spans (start, length) ``removed`` from the original.
 
-    Units are what ``separator`` divides; those of at least ``min_words`` words
+    Units are what matches of the pattern ``separator`` part; those of at least ``min_words`` words
     count as equal when their normalised forms are. The first by key and
-    position stays. Blank units always stay. Offsets count characters of the original text from 0. A
+    position stays. Blank units always stay. Offsets count characters of the original text from 0. Where units
+    go, one separator is left between their neighbours, a newline if there was any. A
     null or empty text has no units. Keys should be unique: rows that share one, or
     have none, count as one document for ranking, and a unit stays where any of them is
     first. Columns other than key and text are not read.
     """
     source = docs.select(F.col(key).cast("long").alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    units = F.split("_text", "\\Q" + separator + "\\E")
+    units = F.split("_text", separator)
 
     def counts(unit: Column) -> Column:
         return (unit != "") & (F.size(F.split(unit, " ")) >= min_words)
@@ -50,24 +56,32 @@ def drop_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def _without_units(separator: str):
+    between = re.compile(separator)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
             for key, text, gone in zip(rows["_key"], rows["_text"], rows["gone"]):
-                units = text.split(separator)
+                gaps = [m.span() for m in between.finditer(text)]
                 if not len(gone):
-                    out.append((key, len(units), [], text))
+                    out.append((key, len(gaps) + 1, [], text))
                     continue
-                starts = [0, *accumulate(len(u) + len(separator) for u in units)]
-                drop = set(gone.tolist())
-                out.append((key, len(units), [(starts[i], len(units[i])) for i in sorted(drop)],
-                            separator.join(u for i, u in enumerate(units) if i not in drop)))
+                units = list(zip([0, *(b for _, b in gaps)], [*(a for a, _ in gaps), len(text)]))
+                drop, kept, last = set(gone.tolist()), [], -1
+                for i, (a, b) in enumerate(units):
+                    if i not in drop:
+                        if last >= 0:
+                            skipped = [text[x:y] for x, y in gaps[last:i]]
+                            kept.append("\n" if "\n" in skipped else skipped[0])
+                        kept.append(text[a:b])
+                        last = i
+                out.append((key, len(units), [(units[i][0], units[i][1] - units[i][0]) for i in sorted(drop)], "".join(kept)))
             yield pd.DataFrame(out, columns=["_key", "n_units", "removed", "kept_text"])
 
     return cut
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's remaining text, and the original offsets of the lines it loses, however short they are."""
-    kept = drop_repeated_units(read_table(spark, data_dir, "documents"), min_words=1)
+    """Every document's remaining text, and the original offsets of the sentences it loses."""
+    kept = drop_repeated_units(read_table(spark, data_dir, "documents"), separator=SENTENCES, min_words=SENTENCE_WORDS)
     return kept.select("doc_id", "n_units", F.size("removed").cast("long").alias("n_removed"), "removed", "kept_text")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tripmart.llm.tables import read_table, stored, with_row
+from tripmart.llm.tables import read_table, stored
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -111,7 +111,7 @@ def _fit_sources(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
                 weights=WEIGHTS, seed: int = 7) -> DataFrame:
-    """One row per document: key, size, source_size, target and how many ``copies`` of it the mix takes.
+    """One row per document: key, source, size, source_size, target, how many ``copies`` of it the mix takes, and ``text_id``, its text's hash.
 
     Each source's copies add up to its target within the smallest gap that
     whole documents leave. Null and empty texts have size 0 and add nothing;
@@ -119,7 +119,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     chosen one by one in the order of their size, and equal runs choose alike. An empty table
     gives no rows. Other columns are not read.
     """
-    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                               F.xxhash64(text).alias("text_id"))
                    .withColumn("spot", F.xxhash64(F.col("key"), F.lit(seed)))
                    .withColumn("range", F.pmod("spot", F.lit(HASH_RANGES))), "mix-sizes")
     # Counts by source, length and hash range: all later steps but the last read only these.
@@ -145,15 +146,24 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     return (sized.withColumn("place", place)
             .join(ranges, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("range") == F.col("r")))
             .select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-                    (F.col("copies") + (F.col("place") <= F.col("wanted")).cast("long")).alias("copies")))
+                    (F.col("copies") + (F.col("place") <= F.col("wanted")).cast("long")).alias("copies"), "text_id"))
 
 
 def repeat_to_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``docs`` as the mix takes them: some not at all, some in several copies, with the columns they came with."""
-    copies = (mix_sources(docs, key, text, source).groupBy(F.col(key).alias("taken")).agg(F.max("copies").cast("int").alias("copies"))
-              .where("copies > 0"))
-    return (with_row(docs, key).join(copies, F.col("key").eqNullSafe(F.col("taken")))
-            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
+    """``docs`` as the mix takes them: some not at all, some in several copies, with the columns they came with.
+
+    Rows that agree in key, source and text share the copies taken of them evenly.
+    """
+    same = [F.coalesce(F.col(key).cast("string"), F.lit("")).alias("k"), F.col(key).isNull().alias("no_key"),
+            F.coalesce(F.col(source).cast("string"), F.lit("")).alias("s"), F.col(source).isNull().alias("no_source")]
+    names = ["k", "no_key", "s", "no_source", "text_id"]
+    taken = (mix_sources(docs, key, text, source).groupBy(*same, "text_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+             .where("copies > 0"))
+    rows = docs.select(*same, F.xxhash64(text).alias("text_id"), F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy(*names).orderBy("copies"))
+    times = F.expr("cast(copies div rows + if(place <= copies % rows, 1, 0) as int)")
+    return (rows.join(taken, names).withColumn("place", place).withColumn("times", times).where("times > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*"))
 
 
 def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def with_row(df: DataFrame, key: str) -> DataFrame:
     """``key`` beside the whole ``row``, so that a join can't mix up columns of the same name."""
     return df.select(F.col(key).alias("key"), F.struct("*").alias("row"))
