@@ -2,7 +2,8 @@
 
 Low-quality documents go, then near-duplicates and repeated passages; sources
 are mixed to their target weights, and the rest is encoded. Every stage is
-stored before the next one reads it, so a stopped run repeats no finished stage's work.
+stored before the next one reads it; a run with a name can be started again
+after a stop and goes on behind its last finished stage.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from tripmart.llm.mixing import repeat_to_mix
 from tripmart.llm.pieces import encode_pieces, model_bytes
 from tripmart.llm.quality_rules import drop_low_quality
 from tripmart.llm.suffix_dedup import replace_with_kept
-from tripmart.llm.tables import read_table, stored
+from tripmart.llm.tables import path_exists, read_table
+from tripmart.session import checkpoint_dir, passing_work_dirs, work_dir
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """The token ids of the documents in ``sf_dir``, through all stages.
+
+    ``name`` is the run's own: a later run of that name reads what finished stages stored instead of repeating them,
+    so it must only be used again for the same documents. What a stage stores on the way is removed once it has ended.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+    folder = f"{checkpoint_dir(spark)}/corpus-{name}" if name else work_dir(spark, "corpus")
+    for stage, step in STAGES:
+        path = f"{folder}/{stage}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            with passing_work_dirs(spark):
+                step(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
