@@ -27,6 +27,8 @@ ANCHOR = 40
 AROUND = LENGTH - ANCHOR
 BYTES = constants(256, 5)
 TASK_ANCHORS = 50_000
+# Strings by how many of their bytes lie before the anchor. Places of a frequent anchor are dealt out range by range.
+RANGES = ((0, 15), (16, 30), (31, 45), (46, AROUND))
 SHARES = 1000
 
 
@@ -97,16 +99,18 @@ def _padded(strings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 def repeated_starts(rows: pd.DataFrame) -> pd.DataFrame:
     """(key, text_id, at, low, high): how far before an anchor strings start that an earlier place has too; -1 for none.
 
-    ``rows`` holds each surroundings of an anchor once, at its first place.
+    ``rows`` holds each surroundings of an anchor once, at its first place. Only strings that start
+    between ``least`` and ``most`` bytes before the anchor are compared, within each ``part``.
     """
     rows = rows.sort_values(["key", "text_id", "at"], ignore_index=True)
-    groups = pd.factorize(rows["anchor"])[0]
+    parts = pd.factorize(rows["part"])[0]
     (left, left_size), (right, right_size) = _padded(rows["before"]), _padded(rows["behind"])
-    left_order, right_order = order_suffixes(groups, left), order_suffixes(groups, right)
-    left_shared, right_shared = common_lengths(groups, left, left_order), common_lengths(groups, right, right_order)
+    left_order, right_order = order_suffixes(parts, left), order_suffixes(parts, right)
+    left_shared, right_shared = common_lengths(parts, left, left_order), common_lengths(parts, right, right_order)
     n = len(rows)
     low, high = np.full(n, -1), np.full(n, -1)
     left_class, right_class = np.empty(n, np.int64), np.empty(n, np.int64)
+    left_size, right_size = np.minimum(left_size, rows["most"]), np.minimum(right_size, AROUND - rows["least"])
     for a in range(AROUND + 1):  # strings that start a bytes before the anchor
         left_class[left_order] = np.cumsum(left_shared < a)
         right_class[right_order] = np.cumsum(right_shared < AROUND - a)
@@ -118,22 +122,23 @@ def repeated_starts(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["key", "text_id", "at"]].assign(low=low, high=high)
 
 
-def _repeated_starts_of_frequent(rows: DataFrame) -> DataFrame:
-    """What ``repeated_starts`` returns, for anchors with more surroundings than a task should hold.
+def _parts(rows: DataFrame, task_anchors: int) -> DataFrame:
+    """``rows`` with the ``part`` in which each is compared: its anchor, or for a frequent one also a range of starts and the bytes common to all strings in it."""
+    few = rows.where(F.col("n") <= task_anchors).select("*", F.col("anchor").alias("part"), F.lit(0).alias("least"), F.lit(AROUND).alias("most"))
+    ranges = F.array(*[F.struct(F.lit(a).alias("least"), F.lit(b).alias("most")) for a, b in RANGES])
+    many = (rows.where(F.col("n") > task_anchors).withColumn("range", F.explode(ranges)).select("*", "range.*")
+            .where(f"octet_length(before) >= least AND octet_length(behind) >= {AROUND} - most")
+            .withColumn("part", F.expr(f"xxhash64(anchor, least, substring(before, 1, least), substring(behind, 1, {AROUND} - most))")))
+    return few.unionByName(many.select(*few.columns))
 
-    Every string is grouped by its digest. The places that come first go back to
-    their rows by place, which no two rows share, so that no join meets a frequent string.
-    """
-    sized = rows.select("key", "text_id", "at", "anchor", "before", "behind", F.octet_length("before").alias("left"), F.octet_length("behind").alias("right"))
-    fitting = F.sequence(AROUND - F.col("right"), "left")
-    sized = sized.where(F.col("left") + F.col("right") >= AROUND)
-    strings = sized.withColumn("a", F.explode(fitting)).withColumn(
-        "digest", F.unhex(F.md5(F.concat(F.expr("substring(before, 1, a)"), F.expr(f"substring(behind, 1, {AROUND} - a)")))))
-    firsts = (strings.groupBy("anchor", "a", "digest").agg(F.min(F.struct("key", "text_id", "at")).alias("first"))
-              .groupBy("first").agg(F.collect_set("a").alias("new")).select("first.*", "new"))
-    later = F.array_except(fitting, F.coalesce("new", F.array().cast("array<int>")))
-    return (sized.join(firsts, ["key", "text_id", "at"], "left").withColumn("later", later)
-            .select("key", "text_id", "at", F.coalesce(F.array_min("later"), F.lit(-1)).alias("low"), F.coalesce(F.array_max("later"), F.lit(-1)).alias("high")))
+
+def _joined(starts: list[dict]) -> dict[int, tuple[int, int]]:
+    """Each anchor's starts over all ranges it was compared in."""
+    found: dict[int, tuple[int, int]] = {}
+    for s in starts:
+        low, high = found.get(s["at"], (-1, -1))
+        found[s["at"]] = s["low"] if low < 0 else min(low, s["low"]) if s["low"] >= 0 else low, max(high, s["high"])
+    return found
 
 
 def _spans(size: int, ats: list[int], starts: dict[int, tuple[int, int]]) -> list[list[int]]:
@@ -165,7 +170,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if copy.as_py():
                 merged = [[0, len(text)]] if len(text) >= LENGTH else []
             else:
-                merged = _spans(len(text), ats.as_py() or [], {s["at"]: (s["low"], s["high"]) for s in starts.as_py() or []})
+                merged = _spans(len(text), ats.as_py() or [], _joined(starts.as_py() or []))
             kept, end = [], 0
             for a, b in merged:
                 kept.append(text[end:a])
@@ -201,11 +206,12 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
     cross documents and are judged on the input. Null texts are empty; texts under
     100 bytes stay whole. Keys are integers. Equal rows that share one are cut alike,
     different ones stand in a fixed order; a row without a key loses nothing. Other columns are not read.
-    ``task_anchors`` is about how many anchors one task puts in order; an anchor with more places is compared over many tasks.
+    ``task_anchors`` is about how many places one task puts in order; an anchor with more is dealt out over many tasks.
     """
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
     long_texts = source.where(F.octet_length("text") >= LENGTH)
-    firsts = long_texts.groupBy("text_id").agg(F.min("key").alias("key")).where("key IS NOT NULL")
+    # The checksum tells texts apart that have the same hash.
+    firsts = long_texts.groupBy("text_id", F.crc32(F.col("text").cast("binary"))).agg(F.min("key").alias("key")).where("key IS NOT NULL").select("text_id", "key")
     places = stored(long_texts.where("key IS NOT NULL").select("text_id", "text").mapInArrow(_anchor_rows, "anchor long, text_id long, at int"), "anchors")
     again = _recurring(places).groupBy("text_id").agg(F.collect_set(F.struct("at", "anchor", "n")).alias("places"))
     listed = stored(again.join(firsts, "text_id").select("key", "text_id", "places"), "repeated-anchors")
@@ -214,10 +220,10 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # What a passage's copies have in common collapses here, before any task orders it.
     distinct = stored(around.groupBy("anchor", "n", "before", "behind").agg(F.min(F.struct("key", "text_id", "at")).alias("first"))
                       .select("anchor", "n", "before", "behind", "first.*"), "surroundings")
-    few, many = distinct.where(F.col("n") <= task_anchors), distinct.where(F.col("n") > task_anchors)
-    packs = -(-few.count() // task_anchors) or 1
-    starts = (few.select("anchor", "key", "text_id", "at", "before", "behind").groupBy(F.pmod("anchor", F.lit(packs)))
-              .applyInPandas(repeated_starts, "key long, text_id long, at int, low int, high int").unionByName(_repeated_starts_of_frequent(many)))
+    parts = _parts(distinct, task_anchors)
+    packs = -(-distinct.count() // task_anchors) or 1
+    starts = (parts.select("part", "least", "most", "key", "text_id", "at", "before", "behind").groupBy(F.pmod("part", F.lit(packs)))
+              .applyInPandas(repeated_starts, "key long, text_id long, at int, low int, high int"))
     by_text = starts.groupBy("key", "text_id").agg(F.collect_list(F.struct("at", "low", "high")).alias("starts"))
     found = (firsts.join(listed.select("key", "text_id", F.col("places.at").alias("ats")), ["key", "text_id"], "left")
              .join(by_text, ["key", "text_id"], "left").withColumn("first", F.lit(True)))
