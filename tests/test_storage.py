@@ -196,6 +196,29 @@ def test_landing_skips_landed_months_and_keeps_their_files(spark, feed, tmp_path
     assert files_under(raw_root + "/yellow_trips") == before
 
 
+def test_a_month_that_several_runs_ask_for_is_landed_once(spark, feed, tmp_path, monkeypatch):
+    more = [(7, 50, None, 2024, 1), (8, 50, None, 2024, 7), (9, 60, None, 2024, 1)]
+    spark.createDataFrame(more, "request_id bigint, run_id bigint, requested_at timestamp_ntz, batch_year int, batch_month int"
+                          ).write.mode("append").parquet(f"{feed}/run_requests.parquet")
+    written = []
+    write = ingest.lake.write_periods
+    monkeypatch.setattr(ingest.lake, "write_periods", lambda df, path, periods: written.extend(periods) or write(df, path, periods))
+    plan = ingest.ingest_requested_months(spark, feed).collect()
+    assert sum(r["status"] == "landed" and r["batch_month"] == 1 for r in plan) == 3
+    assert sorted(written) == [(2024, 1), (2024, 2), (2024, 7)]
+
+
+def test_a_month_listed_as_landed_elsewhere_is_read_there(spark, feed, tmp_path):
+    spark.createDataFrame([("lake/jan", 2024, 1, 5, None)] * 2, "path string, batch_year int, batch_month int, size_bytes bigint, landed_at timestamp_ntz"
+                          ).write.mode("append").parquet(f"{feed}/raw_zone_files.parquet")
+    raw_frame(spark, *[raw_row(VendorID=6)] * 20).drop("zone_entry_fee", "batch_year", "batch_month").write.parquet(f"{tmp_path}/lake/jan")
+    root = str(tmp_path / "wh")
+    report = backfill.run_backfill(spark, feed, root, 10, listed_under=str(tmp_path))
+    assert [(r["landing"], r["fact_rows"]) for r in report] == [("skipped", 20), ("landed", 2)]
+    assert {r["VendorID"] for r in warehouse.read_fact(spark, root, [(2024, 1)]).collect()} == {6}
+    assert not os.path.exists(f"{root}/raw/yellow_trips/batch_year=2024/batch_month=1")
+
+
 def test_a_month_the_source_lacks_fails_and_lands_nothing(spark, feed, tmp_path):
     raw_root = str(tmp_path / "raw")
     with pytest.raises(ingest.IngestError):

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tripmart.operators import quality
 from tripmart.plans import ingest, warehouse
 from tripmart.schema import FACT_EXTRA_REQUIRED, REQUIRED_COLUMNS
-from tripmart.sources.raw import unify_layouts
+from tripmart.sources.raw import read_table, unify_layouts
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, run_id: int,
                  thresholds: quality.Thresholds = quality.Thresholds(),
                  publish: Callable[[SparkSession, str], object] | None = None,
                  on_stage: Callable[[str], None] | None = None,
-                 enforce_quality: bool = True) -> list[dict]:
+                 enforce_quality: bool = True, listed_under: str | None = None) -> list[dict]:
     """Run one request of months from the feed in ``data_dir`` into the warehouse at ``root``.
 
     Returns one row per distinct requested month: landing status, worst
@@ -66,7 +66,8 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, run_id: int,
     Raises :class:`BackfillFailed`, carrying the same rows, when it did not.
     ``publish`` is called with the session and ``root`` once the warehouse is built.
     With ``enforce_quality`` off, failed quality checks are logged and
-    reported but do not stop the run.
+    reported but do not stop the run. Months that the feed's listing shows as landed elsewhere are read
+    there; the listing's paths are relative to ``listed_under``, by default the feed folder.
     """
     hook = on_stage or (lambda stage: None)
     zone = raw_root(root)
@@ -87,7 +88,7 @@ def run_backfill(spark: SparkSession, data_dir: str, root: str, run_id: int,
     hook("landed")
 
     periods = [(r["batch_year"], r["batch_month"], r["schema_version"]) for r in plan]
-    layouts = ingest.read_raw_zone(spark, zone, periods)
+    layouts = ingest.read_landed(spark, zone, periods, read_table(spark, data_dir, "raw_zone_files"), listed_under or data_dir)
     requested = spark.createDataFrame([(y, m) for y, m, _ in periods], "batch_year int, batch_month int")
     metrics = quality.period_metrics(quality.checked_rows(layouts, requested, thresholds.required))
     checks = quality.quality_report(metrics, thresholds).collect()

@@ -21,32 +21,42 @@ from tripmart.sources.raw import unify_layouts
 
 log = logging.getLogger(__name__)
 
+LANDED = "raw/monthly_files"
+
 
 def month_folder(files: str, year: int, month: int) -> str:
     return f"{files.rstrip('/')}/{year:04d}/{month:02d}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def land_months(spark: SparkSession, files: str, root: str, months: Iterable[tuple[int, int]]) -> dict[str, DataFrame]:
+def land_months(spark: SparkSession, files: str, root: str, months: Iterable[tuple[int, int]], reissued: bool = False) -> dict[str, DataFrame]:
     """Copy the listed months that ``root`` lacks into its raw zone, unchanged; every listed month as landed.
 
-    A month's period is that of its folder, whatever its pickups say. Raises
+    ``reissued`` months replace what was landed before. A month's period is that of its folder, whatever its pickups say. Raises
     FileNotFoundError before anything is written when a month is neither landed nor on file.
     """
-    landed = {m: lake.period_path(f"{root.rstrip('/')}/raw/monthly_files", *m) for m in sorted(set(months))}
     # Spark marks a folder once its write has committed, so a stopped landing starts over.
-    todo = [m for m, path in landed.items() if not _exists(spark, f"{path}/_SUCCESS")]
-    absent = [f"{y}-{m:02d}" for y, m in todo if not _exists(spark, month_folder(files, y, m))]
+    todo = [m for m in sorted(set(months)) if reissued or not exists(spark, f"{_landed_path(root, m)}/_SUCCESS")]
+    absent = [f"{y}-{m:02d}" for y, m in todo if not exists(spark, month_folder(files, y, m))]
     if absent:
         raise FileNotFoundError(f"no file for {', '.join(absent)} under {files}")
     for m in todo:
-        spark.read.parquet(month_folder(files, *m)).write.mode("overwrite").parquet(landed[m])
-    return {f"{y}-{m:02d}": spark.read.parquet(path).withColumns({"batch_year": F.lit(y), "batch_month": F.lit(m)})
-            for (y, m), path in landed.items()}
+        spark.read.parquet(month_folder(files, *m)).write.mode("overwrite").parquet(_landed_path(root, m))
+    return landed_months(spark, root, months)
+
+
+def _landed_path(root: str, month: tuple[int, int]) -> str:
+    return lake.period_path(f"{root.rstrip('/')}/{LANDED}", *month)
+
+
+def landed_months(spark: SparkSession, root: str, months: Iterable[tuple[int, int]]) -> dict[str, DataFrame]:
+    """Landed months as they are, each with its period."""
+    return {f"{y}-{m:02d}": spark.read.parquet(_landed_path(root, (y, m))).withColumns({"batch_year": F.lit(y), "batch_month": F.lit(m)})
+            for y, m in sorted(set(months))}
 
 
 def backfill_months(spark: SparkSession, files: str, root: str, months: Iterable[tuple[int, int]],
@@ -83,7 +93,7 @@ def add_delivery(processed: DataFrame, root: str) -> None:
     path = warehouse.warehouse_path(root, "trips_once")
     trips = processed.select(*PROCESSED_SCHEMA.names)
     spark = processed.sparkSession
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = lake.read_zone(spark, path, warehouse.periods_of(spark, trips), CURATED_SCHEMA)
         fresh = trips.subtract(stored.select(*PROCESSED_SCHEMA.names))
     else:

@@ -165,6 +165,24 @@ def read_raw_zone(spark: SparkSession, raw_root: str, periods: Iterable[tuple[in
     return out
 
 
+def read_landed(spark: SparkSession, raw_root: str, periods: Iterable[tuple[int, int, str]], listing: DataFrame, listed_under: str,
+                tables: Mapping[str, str] = LAYOUT_TABLES) -> dict[str, DataFrame]:
+    """The given periods where they were landed: in this raw zone, or else in the file that ``listing`` names.
+
+    Listed paths are relative to ``listed_under``. A period whose file is listed twice is read once.
+    """
+    own = {(r["batch_year"], r["batch_month"]) for r in read_log(spark, raw_root).select(*PERIOD).distinct().collect()}
+    periods = sorted(set(periods))
+    out = read_raw_zone(spark, raw_root, [p for p in periods if p[:2] in own], tables)
+    elsewhere = [p for p in periods if p[:2] not in own]
+    if elsewhere:
+        listed = listing.where((F.col("size_bytes") > 0) & lake.period_filter([p[:2] for p in elsewhere])).select("path", *PERIOD).distinct().collect()
+        for y, m, version in elsewhere:
+            paths = [f"{listed_under.rstrip('/')}/{r['path']}" for r in listed if (r["batch_year"], r["batch_month"]) == (y, m)]
+            out[f"{tables[version]} {y}-{m:02d}"] = spark.read.parquet(*paths).withColumns({"batch_year": F.lit(y), "batch_month": F.lit(m)})
+    return out
+
+
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of every request of every run in the feed folder's request table."""
     return request_verdicts(read_table(spark, data_dir, "run_requests"),
@@ -202,20 +220,23 @@ def ingest_run(spark: SparkSession, data_dir: str, raw_root: str, run_id: int) -
 
 
 def ingest_requested_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan every run of the request table and land each run that may land.
+    """Plan every run of the request table and land what the runs that may land ask for.
 
-    Each run lands into its own fresh raw zone under the checkpoint folder, as
-    if it were the first run; a run with an invalid or missing month lands
-    nothing. Returns the plan of every run.
+    Each run is judged against the raw zone as it is listed; one with an invalid or missing month lands
+    nothing. A month that several runs ask for is read and written once, into a fresh raw zone
+    under the checkpoint folder. Returns the plan of every run.
     """
     plan = plan_runs(spark, data_dir)
+    land_runs(spark, plan.collect(), layouts_by_version(spark, data_dir), work_dir(spark, "raw"))
+    return plan.drop("schema_version")
+
+
+def land_runs(spark: SparkSession, plan_rows: list, layouts: Mapping[str, DataFrame], raw_root: str) -> None:
+    """Land the months of all runs that may land, each month once."""
     runs: dict[int, list] = {}
-    for r in plan.collect():
+    for r in plan_rows:
         runs.setdefault(r["run_id"], []).append(r)
-    for run_id, run_rows in sorted(runs.items()):
-        if run_is_landable(run_rows):
-            todo = [(r["batch_year"], r["batch_month"], r["schema_version"])
-                    for r in run_rows if r["status"] == "landed"]
-            if todo:
-                land_periods(spark, layouts_by_version(spark, data_dir), work_dir(spark, f"raw-{run_id}"), todo)
-    return plan.drop("schema_version")
+    todo = {(r["batch_year"], r["batch_month"], r["schema_version"])
+            for rows in runs.values() if run_is_landable(rows) for r in rows if r["status"] == "landed"}
+    if todo:
+        land_periods(spark, layouts, raw_root, sorted(todo))

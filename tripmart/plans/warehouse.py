@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.numeric import exact_sum_2dp
 from tripmart.operators import audits, cleaning, features, star
 from tripmart.plans.zones import raw_trips
 from tripmart.schema import CURATED_SCHEMA, DIMENSIONS, FACT_COLUMNS, PERIOD, PROCESSED_SCHEMA
@@ -182,6 +183,16 @@ def stored_stage_counts(spark: SparkSession, root: str, raw: DataFrame) -> DataF
     })
 
 
+def stored_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Per period that any zone of ``root`` still stores: rows in each zone, and the fact's revenue to the cent."""
+    zones = {"processed_rows": lake.read_zone(spark, lake.zone_path(root, "processed")), "curated_rows": lake.read_zone(spark, lake.zone_path(root, "curated")),
+             "fact_rows": read_fact(spark, root)}
+    parts = [df.select(*PERIOD, F.lit(name).alias("zone"), F.when(F.lit(name == "fact_rows"), F.col("total_amount")).alias("total_amount"))
+             for name, df in zones.items()]
+    rows = parts[0].union(parts[1]).union(parts[2])
+    return rows.groupBy(*PERIOD).agg(*[F.count_if(F.col("zone") == name).alias(name) for name in zones], exact_sum_2dp("total_amount").alias("revenue"))
+
+
 def stored_stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every period of the feed, then count what each stored zone holds per period.
 
