@@ -63,6 +63,8 @@ ORACLES = {
     "dim_vendor": (reports.dim_vendor, reports_sql.DIM_VENDOR_SQL),
     "dim_location": (reports.dim_location, reports_sql.DIM_LOCATION_SQL),
     "fact_dimension_integrity": (reports.fact_dimension_integrity, reports_sql.FACT_DIMENSION_INTEGRITY_SQL),
+    "trips_under_way": (reports.trips_under_way, reports_sql.TRIPS_UNDER_WAY_SQL),
+    "net_refunds": (reports.net_refunds, reports_sql.NET_REFUNDS_SQL),
     "entry_revenue_slice": (reports.entry_revenue_slice, reports_sql.ENTRY_REVENUE_SLICE_SQL),
     "quality_gate": (checks.quality_gate, checks_sql.QUALITY_GATE_SQL),
     "dq_required_columns": (checks.dq_required_columns, checks_sql.DQ_REQUIRED_COLUMNS_SQL),

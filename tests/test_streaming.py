@@ -33,7 +33,7 @@ def test_hourly_counts_include_late_trips(spark, tmp_path):
     arrive(spark, landing, raw_row(), raw_row(tpep_pickup_datetime=at(9, 59), tpep_dropoff_datetime=at(10, 5)))
     trips.start_trips_by_hour(spark, landing, out, cp).awaitTermination()
     trips.start_trips_by_hour(spark, landing, out, cp).awaitTermination()
-    rows = {(r["window_start"], r["window_end"]): r["trip_count"] for r in spark.read.parquet(out).collect()}
+    rows = {(r["window_start"], r["window_end"]): r["trip_count"] for r in trips.read_snapshot(spark, out).collect()}
     assert rows == {(at(8), at(9)): 1, (at(9), at(10)): 2}
 
 
@@ -43,8 +43,19 @@ def test_quality_monitor_covers_all_arrivals(spark, tmp_path):
     trips.start_quality_monitor(spark, landing, out, cp).awaitTermination()
     arrive(spark, landing, raw_row(fare_amount=-2.0), raw_row())
     trips.start_quality_monitor(spark, landing, out, cp).awaitTermination()
-    report = {r["check_name"]: (r["observed"], r["status"]) for r in spark.read.parquet(out).collect()}
+    report = {r["check_name"]: (r["observed"], r["status"]) for r in trips.read_snapshot(spark, out).collect()}
     assert report["non_empty"] == (4.0, "pass")
     assert report["null_pickup_pct"] == (25.0, "error")
     assert report["negative_fare_pct"] == (25.0, "error")
     assert "required_columns" not in report
+
+
+def test_demand_shifts_correct_earlier_days(spark, tmp_path):
+    landing, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    on = lambda day, **more: raw_row(tpep_pickup_datetime=at(9, day=day), tpep_dropoff_datetime=at(10, day=day), **more)
+    arrive(spark, landing, on(8), on(8), on(1, PULocationID=None), on(16, PULocationID=7))
+    trips.start_demand_shifts(spark, landing, out, cp).awaitTermination()
+    arrive(spark, landing, on(1), on(8, fare_amount=0.0))
+    trips.start_demand_shifts(spark, landing, out, cp).awaitTermination()
+    rows = {(r["zone_id"], r["trip_date"].day): tuple(r)[2:] for r in trips.read_snapshot(spark, out).collect()}
+    assert rows == {(132, 1): (1, 0, 1), (132, 8): (2, 1, 1), (132, 15): (0, 2, -2), (None, 1): (1, 0, 1), (None, 8): (0, 1, -1), (7, 16): (1, 0, 1)}

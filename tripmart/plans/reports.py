@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import analytics, audits, cleaning, features, integrity, star
+from tripmart.operators import analytics, audits, cleaning, expectations, features, flows, integrity, refunds, star
 from tripmart.plans.zones import curated_trips, fact_trips, processed_trips, raw_trips
 from tripmart.session import checkpoint_dir
 from tripmart.sources.raw import read_layouts, unify_layouts
@@ -176,3 +176,24 @@ def route_typical_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.curated_preview(curated_trips(spark, data_dir))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.trips_under_way(processed_trips(spark, data_dir))
+
+
+def zone_long_run_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.zone_long_run_share(processed_trips(spark, data_dir))
+
+
+def audit_new_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expectations.audit_new_fares(processed_trips(spark, data_dir))
+
+
+def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expectations.forecast_zone_demand(processed_trips(spark, data_dir))
+
+
+def net_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue without refunded trips, with the refunds that the raw trips hold."""
+    return refunds.net_refunds(processed_trips(spark, data_dir), raw_trips(spark, data_dir))

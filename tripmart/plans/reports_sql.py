@@ -157,3 +157,35 @@ FROM fact f LEFT JOIN dim_location d
 
 ENTRY_REVENUE_SLICE_SQL = zones_sql("batch_year = 2024 AND batch_month IN (1, 2)", second_layout=False) + (
     f"SELECT pickup_month, {exact_sum_2dp_sql('total_amount')} AS revenue FROM fact GROUP BY 1 ORDER BY 1")
+
+TRIPS_UNDER_WAY_SQL = ZONES_SQL + """, trips AS (SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM processed),
+hours AS (SELECT DISTINCT date_trunc('hour', p) AS h FROM trips),
+instants AS (SELECT DISTINCT date_trunc('hour', p) AS h, p AS instant FROM trips UNION SELECT h, h FROM hours),
+peaks AS (
+  SELECT h, max(n) AS peak FROM (SELECT h, instant, count(*) AS n FROM instants JOIN trips ON p <= instant AND d > instant GROUP BY 1, 2) GROUP BY 1
+),
+times AS (
+  SELECT h, sum(epoch_us(least(d, h + INTERVAL 1 HOUR)) - epoch_us(greatest(p, h))) AS us
+  FROM hours JOIN trips ON p < h + INTERVAL 1 HOUR AND d > h GROUP BY 1
+)
+SELECT h AS hour_start, CAST(peak AS BIGINT) AS peak_trips, us / 3600000000 AS avg_trips FROM peaks JOIN times USING (h)"""
+
+
+def net_refunds_sql(refunds: str) -> str:
+    """Refunds matched to charges one by one: the nth equal refund reverses the nth equal charge. ``refunds`` selects all refunded trips."""
+    same = "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance"
+    equal = " AND ".join(f"c.{x} IS NOT DISTINCT FROM r.{x}" for x in same.split(", "))
+    return ZONES_SQL + f""", charges AS (
+  SELECT *, row_number() OVER (PARTITION BY {same}, total_amount) AS nth FROM processed WHERE total_amount > 0 AND NOT isnan(total_amount)
+),
+refunds AS (SELECT {same}, total_amount, row_number() OVER (PARTITION BY {same}, total_amount) AS nth FROM ({refunds}) WHERE total_amount < 0),
+matched AS (
+  SELECT c.batch_year, c.batch_month, c.total_amount, r.nth IS NOT NULL AS refunded
+  FROM charges c LEFT JOIN refunds r ON {equal} AND c.total_amount = -r.total_amount AND c.nth = r.nth
+)
+SELECT batch_year, batch_month, count(*) AS charged_trips, count(*) FILTER (WHERE refunded) AS refunded_trips,
+  {exact_sum_2dp_sql("CASE WHEN NOT refunded THEN total_amount END")} AS revenue
+FROM matched GROUP BY 1, 2"""
+
+
+NET_REFUNDS_SQL = net_refunds_sql("SELECT * FROM raw")

@@ -9,8 +9,9 @@ batch jobs, and keeps its output current:
   a restart resumes from the last committed batch, losing and doubling
   nothing.
 * aggregates (trips per pickup hour, revenue per pickup month, quality checks
-  per period) keep their state in the checkpoint and are written as complete
-  snapshots. Rewriting the snapshot of a batch that is replayed after a
+  per period, demand per zone and day) keep their state in the checkpoint and are written as complete
+  snapshots, in turn to one of two folders, so that :func:`read_snapshot` always finds one
+  that no batch is writing. Rewriting the snapshot of a batch that is replayed after a
   failure yields the same table, so these sinks are idempotent too.
 
 No watermark is set: a trip counts however late it arrives. The state is one
@@ -86,6 +87,20 @@ def revenue_by_month(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trip_count"), exact_sum_2dp("total_amount").alias("revenue"))
 
 
+def demand_by_day(clean: DataFrame) -> DataFrame:
+    """Kept trips per pickup zone and wall-clock date."""
+    return clean.groupBy(F.col("PULocationID").alias("zone_id"), F.to_date(PICKUP).alias("trip_date")).agg(F.count(F.lit(1)).alias("trip_count"))
+
+
+def demand_shifts(days: DataFrame) -> DataFrame:
+    """Each zone's trips on a date next to those seven days before, for every date with any of the two, up to the latest date of all."""
+    latest = days.agg(F.max("trip_date")).first()[0]
+    now = days.select("zone_id", "trip_date", "trip_count", F.lit(0).cast("long").alias("week_before"))
+    then = days.select("zone_id", F.date_add("trip_date", 7).alias("trip_date"), F.lit(0).cast("long"), "trip_count")
+    both = now.union(then).groupBy("zone_id", "trip_date").agg(F.sum("trip_count").alias("trip_count"), F.sum("week_before").alias("week_before"))
+    return both.where(F.col("trip_date") <= F.lit(latest)).withColumn("shift", F.col("trip_count") - F.col("week_before"))
+
+
 def quality_metrics(raw_stream: DataFrame) -> DataFrame:
     """Per period: rows, NULL pickups, negative fares and earliest pickup, as trips arrive."""
     rows = raw_stream.select(*PERIOD, PICKUP, "fare_amount", F.lit(1).alias("_weight"), F.lit(0).alias("_missing"))
@@ -95,10 +110,23 @@ def quality_metrics(raw_stream: DataFrame) -> DataFrame:
 def _snapshot_writer(path: str, transform=None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("overwrite").parquet(f"{path}/{epoch_id % 2}")
     return write
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot of an aggregate at ``path``."""
+    written = {}
+    for side in (0, 1):
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{side}/_SUCCESS")
+        fs = done.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(done):
+            written[fs.getFileStatus(done).getModificationTime()] = side
+    if not written:
+        raise FileNotFoundError(f"no snapshot at {path} yet")
+    return spark.read.parquet(f"{path}/{written[max(written)]}")
+
+
 def start_snapshot(agg: DataFrame, path: str, checkpoint: str, transform=None,
                    processing_time: str | None = None) -> StreamingQuery:
     """Keep the complete aggregate at ``path``, rewritten after every micro-batch."""
@@ -120,6 +148,12 @@ def start_revenue_by_month(spark: SparkSession, source: str, path: str, checkpoi
     return start_snapshot(agg, path, checkpoint, processing_time=processing_time)
 
 
+def start_demand_shifts(spark: SparkSession, source: str, path: str, checkpoint: str,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Keep each zone's daily demand against the same weekday one week before up to date, late trips included."""
+    return start_snapshot(demand_by_day(cleaned(read_raw_stream(spark, source))), path, checkpoint, demand_shifts, processing_time)
+
+
 def start_quality_monitor(spark: SparkSession, source: str, path: str, checkpoint: str,
                           thresholds: quality.Thresholds = quality.Thresholds(),
                           processing_time: str | None = None) -> StreamingQuery:
