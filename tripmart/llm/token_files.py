@@ -36,7 +36,7 @@ CHUNK_TYPE = "shard int, chunk int, keys array<long>, lengths array<long>, n_ids
 ALONE = re.compile(r"(?<=\S) (?=\S)")
 # So it does on both sides of a single newline.
 LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
-MEMO_WORDS = 200_000
+MEMO_WORDS = 500_000
 # Byte-level vocabularies write each byte as one character: printable Latin-1 as it is, the others in order from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(0x100, 0x200)))
