@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.tables import maybe_among, read_table, stored, with_row
-from tripmart.llm.texthash import constants, mix, shingle_sets
+from tripmart.llm.texthash import constants, mix, releasing, shingle_sets
 
 BANDS, ROWS = 40, 4
 MULTIPLIERS = constants(BANDS * ROWS, 4) | np.uint64(1)
@@ -168,7 +168,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     integers. Other columns are not read; an empty table gives no rows.
     """
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    described = stored(source.mapInArrow(_describe, "key long, n_shingles long, set_id long, bands array<long>"), "shingle-bands")
+    described = stored(source.mapInArrow(releasing(_describe), "key long, n_shingles long, set_id long, bands array<long>"), "shingle-bands")
     banded = described.where("bands IS NOT NULL").select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
     families = connected_components(banded.join(shared, "band").select(F.col("set_id").alias("a"), F.col("low").alias("b")))
@@ -181,7 +181,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     n = chosen.count()
     packs = max(1, -(-n // BLOCK_SETS))
     texts = maybe_among(source, chosen, n).join(chosen, "key").select("family", "set_id", F.struct(F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), "parts").alias("part"), "text")
-    sets = texts.mapInArrow(_with_sets, "family long, set_id long, part struct<part: int, parts: int>, shingles binary")
+    sets = texts.mapInArrow(releasing(_with_sets), "family long, set_id long, part struct<part: int, parts: int>, shingles binary")
     met = (sets.select("family", "set_id", "shingles", "part.*").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"),
                          "pack": F.when(F.col("parts") > 1, F.col("family")).otherwise(F.pmod("family", F.lit(packs)))}))

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.memo import Memo
 from tripmart.llm.tables import read_table
+from tripmart.llm.texthash import releasing
 
 SPACE_MARK = "▁"
-MEMO_WORDS = 200_000
-MEMO_PAIRS = 400_000
+MEMO_WORDS = 150_000
+MEMO_PAIRS = 300_000
 
 
 class PieceModel:
@@ -193,7 +194,7 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
     comes back with spaces in its place. Repeated rows each give a row, an empty table none; other columns are not read.
     """
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return source.mapInArrow(_encode_batches(model), "key long, ids array<int>, restored boolean").withColumnRenamed("key", key)
+    return source.mapInArrow(releasing(_encode_batches(model)), "key long, ids array<int>, restored boolean").withColumnRenamed("key", key)
 
 
 def model_bytes(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:

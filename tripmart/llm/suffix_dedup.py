@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from tripmart.llm.suffix_order import common_lengths, order_suffixes
 from tripmart.llm.tables import read_table, stored
-from tripmart.llm.texthash import INVERSE_POWERS, POWERS, chunks, constants, mix, text_bytes
+from tripmart.llm.texthash import INVERSE_POWERS, POWERS, chunks, constants, mix, releasing, text_bytes
 
 LENGTH = 100
 ANCHOR = 40
@@ -212,11 +212,11 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
     long_texts = source.where(F.octet_length("text") >= LENGTH)
     # The checksum tells texts apart that have the same hash.
     firsts = long_texts.groupBy("text_id", F.crc32(F.col("text").cast("binary"))).agg(F.min("key").alias("key")).where("key IS NOT NULL").select("text_id", "key")
-    places = stored(long_texts.where("key IS NOT NULL").select("text_id", "text").mapInArrow(_anchor_rows, "anchor long, text_id long, at int"), "anchors")
+    places = stored(long_texts.where("key IS NOT NULL").select("text_id", "text").mapInArrow(releasing(_anchor_rows), "anchor long, text_id long, at int"), "anchors")
     again = _recurring(places).groupBy("text_id").agg(F.collect_set(F.struct("at", "anchor", "n")).alias("places"))
     listed = stored(again.join(firsts, "text_id").select("key", "text_id", "places"), "repeated-anchors")
     around = (source.join(listed, ["key", "text_id"]).select("key", "text_id", "text", "places")
-              .mapInArrow(_surroundings, "anchor long, n long, key long, text_id long, at int, before binary, behind binary"))
+              .mapInArrow(releasing(_surroundings), "anchor long, n long, key long, text_id long, at int, before binary, behind binary"))
     # What a passage's copies have in common collapses here, before any task orders it.
     distinct = stored(around.groupBy("anchor", "n", "before", "behind").agg(F.min(F.struct("key", "text_id", "at")).alias("first"))
                       .select("anchor", "n", "before", "behind", "first.*"), "surroundings")
@@ -230,7 +230,7 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # Copies are known by not being their text's first row, so that no join meets a text with many copies.
     copy = F.col("key").isNotNull() & F.col("first").isNull()
     return (source.join(found, ["key", "text_id"], "left").select("key", "text", copy.alias("copy"), "ats", "starts", "text_id")
-            .mapInArrow(_cut, "key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text_id long").withColumnRenamed("key", key))
+            .mapInArrow(releasing(_cut), "key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text_id long").withColumnRenamed("key", key))
 
 
 def replace_with_kept(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -7,7 +7,8 @@ every task and every run gives the same values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,25 @@ class _Powers:
 POWERS, INVERSE_POWERS = _Powers(BASE), _Powers(BASE_INVERSE)
 
 
+def releasing(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``step`` over the batches of a task, after which its process holds no more memory than it needs while it waits for the next task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Give unused memory back to the system, which allocators otherwise keep for later."""
+    for powers in (POWERS, INVERSE_POWERS):
+        powers.kept = powers.kept[:1].copy()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column end to end, and where each text starts; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
