@@ -4,6 +4,7 @@
     python -m tripmart months --files FILES --root WAREHOUSE --months 2024-01 2024-02 [--jdbc-url URL ...]
     python -m tripmart stage clean --root WAREHOUSE --months 2024-01
     python -m tripmart stage ingest --files FILES --root WAREHOUSE --months 2024-01 [--reissued]
+    python -m tripmart compact --root WAREHOUSE
     python -m tripmart publish --root WAREHOUSE --jdbc-url URL ...
     python -m tripmart report revenue_by_month --feed FEED
 
@@ -19,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripmart.plans import backfill, checks, deliveries, publish, reports, stages
+from tripmart.plans import backfill, checks, compaction, deliveries, publish, reports, stages
 from tripmart.session import RECOMMENDED_CONF
 from tripmart.sources.jdbc import JdbcTarget
 
@@ -53,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (months, stage):
         command.add_argument("--months", required=True, nargs="+", type=_month, metavar="YEAR-MONTH")
     publish_ = sub.add_parser("publish", help="copy the whole warehouse to a database")
-    for command in (run, months, stage, publish_):
+    compact = sub.add_parser("compact", help="rewrite the warehouse's small files into few")
+    for command in (run, months, stage, publish_, compact):
         command.add_argument("--root", required=True, help="warehouse root folder")
     for command in (run, months, publish_):
         command.add_argument("--jdbc-url", required=command is publish_, help="the database to publish the warehouse to")
@@ -85,6 +87,9 @@ def main(argv: list[str] | None = None) -> int:
         job = checks.quality_gate if args.name == "quality_gate" else getattr(reports, args.name)
         job(spark, args.feed).show(1000, truncate=False)
         return 0
+    if args.command == "compact":
+        compaction.compact_warehouse(spark, args.root).show(truncate=False)
+        return 0
     if args.command == "publish":
         _publisher(args)(spark, args.root).show(truncate=False)
         return 0

@@ -21,6 +21,7 @@ from tripmart.plans.zones import raw_trips
 from tripmart.schema import CURATED_SCHEMA, DIMENSIONS, FACT_COLUMNS, PERIOD, PROCESSED_SCHEMA
 from tripmart.session import checkpoint_dir, work_dir
 from tripmart.sources import lake
+from tripmart.sources.exchange import require_whole
 
 FACT = "fact_trip"
 
@@ -84,6 +85,7 @@ def store_star_schema(curated: DataFrame, root: str, periods: Iterable[tuple[int
     """
     periods = _named(curated, periods)
     spark = curated.sparkSession
+    require_whole(spark, f"{root.rstrip('/')}/warehouse")
     fact_path = warehouse_path(root, FACT)
     fact = star.fact_trip(curated, with_period=True)
     writes = [lambda: lake.write_periods(fact, fact_path, periods)]
@@ -115,11 +117,13 @@ def build_periods(raw: DataFrame, root: str, periods: Iterable[tuple[int, int]]
 
 
 def read_fact(spark: SparkSession, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+    require_whole(spark, f"{root.rstrip('/')}/warehouse")
     return lake.read_zone(spark, warehouse_path(root, FACT), periods)
 
 
 def read_dimension(spark: SparkSession, root: str, name: str, consolidated: bool = True) -> DataFrame:
     """A stored dimension, by default with repeated members removed."""
+    require_whole(spark, f"{root.rstrip('/')}/warehouse")
     stored = spark.read.parquet(warehouse_path(root, name))
     return star.consolidate(stored) if consolidated else stored
 
