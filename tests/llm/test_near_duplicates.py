@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from tripmart.llm import jaccard_join
 from tripmart.llm.components import connected_components
 from tripmart.llm.jaccard_join import drop_similar, link_similar, links_between
 from tripmart.llm.vector_dedup import link_vectors
@@ -35,7 +36,10 @@ def test_threshold_is_inclusive_and_links_chain(docs):
     assert {k: v[1] for k, v in got.items()} == {3: 2, 2: 2, 9: 2, 7: 2, 1: 1}
 
 
-def test_groups_of_texts_against_brute_force(docs):
+@pytest.mark.parametrize("block_sets, most_parts", [(jaccard_join.BLOCK_SETS, jaccard_join.MOST_PARTS), (3, 100), (3, 1)])
+def test_groups_of_texts_against_brute_force(docs, monkeypatch, block_sets, most_parts):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(jaccard_join, "MOST_PARTS", most_parts)
     rng = random.Random(11)
     texts = [words(1000 * i, rng.randint(1, 60)).split() for i in range(25)]
     for _ in range(150):

@@ -26,6 +26,8 @@ BANDS, ROWS = 40, 4
 MULTIPLIERS = constants(BANDS * ROWS, 4) | np.uint64(1)
 ORDERS = (MULTIPLIERS >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 BLOCK_SETS = 1000
+# A family of more parts than this is compared band by band: a set then takes part at most once a band instead of once a part.
+MOST_PARTS = BANDS
 # Two sets link when LINK_OF_100 * union <= 100 * intersection.
 LINK_OF_100 = 80
 
@@ -62,8 +64,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(3))], pa.binary())
-        yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), sets], names=["family", "set_id", "part", "shingles"])
+        sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(2))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sets], names=["set_id", "meets", "shingles"])
 
 
 class PrefixTree:
@@ -160,6 +162,22 @@ def _link_families(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
+def _meeting_in_bands(chosen: DataFrame, banded: DataFrame) -> DataFrame:
+    """``chosen`` with the sets of very large families meeting only those that share a band with them.
+
+    Such a family may be a long chain, of common boilerplate for instance, whose ends have nothing in common.
+    """
+    wide = chosen.where(F.element_at("meets", 1)["parts"] > MOST_PARTS)
+    if wide.isEmpty():
+        return chosen
+    bands = banded.join(wide.select("set_id"), "set_id").distinct()
+    shared = bands.groupBy("band").agg(F.count("*").alias("sets")).where("sets > 1")
+    meets = (bands.join(shared, "band").groupBy("set_id")
+             .agg(F.collect_list(F.struct(F.col("band").alias("family"), F.ceil(F.col("sets") / BLOCK_SETS).cast("int").alias("parts"))).alias("meets")))
+    return stored(chosen.join(wide.select("set_id"), "set_id", "left_anti").select("key", "set_id", "meets")
+                  .union(wide.select("key", "set_id").join(meets, "set_id").select("key", "set_id", "meets")), "families")
+
+
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's ``n_shingles`` and ``component_id``, the smallest key that links reach from it.
 
@@ -176,13 +194,14 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     sized = families.groupBy("component").agg(F.count("*").alias("sets"))
     chosen = (described.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"))
               .join(families.join(sized, "component"), F.col("set_id") == F.col("node"))
-              .select("key", "set_id", F.col("component").alias("family"), F.ceil(F.col("sets") / BLOCK_SETS).cast("int").alias("parts")))
-    chosen = stored(chosen, "families")
-    n = chosen.count()
-    packs = max(1, -(-n // BLOCK_SETS))
-    texts = maybe_among(source, chosen, n).join(chosen, "key").select("family", "set_id", F.struct(F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), "parts").alias("part"), "text")
-    sets = texts.mapInArrow(releasing(_with_sets), "family long, set_id long, part struct<part: int, parts: int>, shingles binary")
-    met = (sets.select("family", "set_id", "shingles", "part.*").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("key", "set_id", F.array(F.struct(F.col("component").alias("family"), F.ceil(F.col("sets") / BLOCK_SETS).cast("int").alias("parts"))).alias("meets")))
+    chosen = _meeting_in_bands(stored(chosen, "families"), banded)
+    n, meetings = chosen.agg(F.count("*"), F.coalesce(F.sum(F.size("meets")), F.lit(0))).first()
+    packs = max(1, -(-meetings // BLOCK_SETS))
+    texts = maybe_among(source, chosen, n).join(chosen, "key").select("set_id", "meets", "text")
+    sets = texts.mapInArrow(releasing(_with_sets), "set_id long, meets array<struct<family: long, parts: int>>, shingles binary")
+    met = (sets.select("set_id", "shingles", F.explode("meets").alias("meet")).select("set_id", "shingles", "meet.*")
+           .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"),
                          "pack": F.when(F.col("parts") > 1, F.col("family")).otherwise(F.pmod("family", F.lit(packs)))}))
     links = met.groupBy("pack", "low", "high").applyInPandas(_link_families, "a long, b long")
