@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import hashlib
+import random
 import re
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from tripmart.llm.chat_format import format_conversations, parse_turns, read_back
 from tripmart.llm.mixing import fill_budget, mix_sources, repeat_to_mix
 from tripmart.llm.quality_rules import drop_low_quality, judge_quality
-from tripmart.llm.url_rules import judge_urls, mine_rules, page_verdicts
+from tripmart.llm.url_rules import HOST_RULES, judge_urls, mine_rules, page_verdicts
 from tests.llm.conftest import words
 
 
@@ -71,6 +73,50 @@ def test_conversations_survive_marks_in_texts(spark):
     assert (read[1].n_turns, read[1].loss_chars, read[3].formatted_chars) == (3, len(turns[1][3]), len("<|im_start|>assistant\nplain<|im_end|>\n"))
 
 
+def test_digests_of_conversations_against_plain_python(spark):
+    # Made-up turns put together from pieces of the template.
+    rng = random.Random(8)
+    parts = ["<|im_start|>", "<|im_end|>", "assistant", "\n", "<", "|", "\\", "é🙂", "", "<\\|", "<|nl|>", " "]
+    turns = [(c, t, rng.choice(["user", "assistant", "system"]), "".join(rng.choices(parts, k=rng.randint(0, 7)))) for c in range(60) for t in range(rng.randint(1, 6))]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: tuple(r)[1:5] for r in read_back(format_conversations(table)).collect()}
+    expected = {}
+    for c in range(60):
+        said = [(role, text) for conv, _, role, text in turns if conv == c]
+        learned = "".join(text for role, text in said if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        expected[c] = (len(said), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert got == expected
+    assert read_back(format_conversations(table.limit(0))).collect() == []
+
+
+def test_url_verdicts_against_plain_python(spark):
+    # Made-up URLs put together from parts that rules ask for.
+    rng = random.Random(9)
+    hosts = ["example.com", "WWW.example.com", "a.www.example.com", "net", "b.net", "internet", "x.org", "spam.org", "com", "xcom", ""]
+    paths = ["", "/", "/en", "/en/", "/en/es/", "/es/1", "/fr/?a=://b.net/es/", "?/en/", "#/fr/", "/ads/7", "/EN/"]
+    urls = [rng.choice(["http://", "HTTPS://", "://", "http:/", ""]) + rng.choice(hosts) + rng.choice(paths) for _ in range(600)]
+    needed = [["host=spam"], ["host=org", "path=ads"]]
+    mined = spark.createDataFrame([(tokens, 0.9, 0.1) for tokens in needed], "tokens array<string>, confidence double, support double")
+
+    def verdict(url):
+        scheme, found, rest = url.partition("://")
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host):])[0]
+        host = host.lower()
+        fitting = [(len(h + p), h + p, v) for h, p, v in HOST_RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        if fitting:
+            return host, path, *max(fitting)[1:]
+        tokens = {f"host={x}" for x in host.split(".")} | {f"path={x}" for x in path.split("/")}
+        return host, path, None, "block" if any(tokens.issuperset(n) for n in needed) else "allow"
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, mined).collect()}
+    assert got == {i: verdict(url) for i, url in enumerate(urls)}
+    assert {v for *_, rule, v in got.values() if rule is None} == {"allow", "block"}
+    assert judge_urls(pages.limit(0), mined).collect() == []
+
+
 def test_url_verdicts(spark):
     urls = {1: None, 2: "no scheme", 3: "HTTP://WWW.Example.COM/en/x?q#f", 4: "http://a.example.com/en/1", 5: "http://example.com/de/", 6: "x://b.net/fr/1", 7: "x://b.net/fr",
             8: "x://bad.org/spam/1", 9: "x://good.org/1", 10: "x://netexample.com/en/1", 11: "x://h#/y"}

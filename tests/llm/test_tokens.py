@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tripmart.llm.memo import Memo
-from tripmart.llm.pieces import PieceModel, encode_pieces, model_bytes
+from tripmart.llm.pieces import PieceModel, decode_pieces, encode_pieces, model_bytes
 from tripmart.llm.token_files import from_planes, read_token_digests, to_planes, tokenizer_text, write_token_chunks
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
@@ -37,6 +37,20 @@ def test_encoded_documents(docs):
     assert (rows[1].ids, rows[1].restored, rows[2].restored, rows[3].restored) == ([], True, False, True)
 
 
+def test_encoded_documents_decode_to_their_texts(spark, docs):
+    coded = encode_pieces(docs([(i, text, "a") for i, text in enumerate(TEXTS)] + [(90, None, "b"), (None, "no key", "b")]), model_bytes())
+    got = {r.doc_id: r.text for r in decode_pieces(coded, model_bytes()).collect()}
+    assert got == dict(enumerate(TEXTS)) | {90: "", None: "no key"}
+    library = sentencepiece.SentencePieceProcessor(model_proto=model_bytes())
+    ids = library.encode("unbelievable whitening")
+    rows = [(1, None, "x"), (2, [], "x"), (3, [None, -1, 10**9, *ids], "x"), (4, ids[1:], "x"), (4, ids[1:], "x")]
+    odd = decode_pieces(spark.createDataFrame(rows, "doc_id long, ids array<int>, text string"), model_bytes()).collect()
+    rest = "".join(library.id_to_piece(i) for i in ids[1:]).replace("\u2581", " ").removeprefix(" ")
+    assert sorted(map(tuple, odd)) == [(1, None), (2, ""), (3, "unbelievable whitening"), (4, rest), (4, rest)]
+    empty = encode_pieces(docs([]), model_bytes())
+    assert empty.collect() == [] and decode_pieces(empty, model_bytes()).collect() == []
+
+
 def test_planes_round_trip():
     for n in (0, 1, 65_536, 150_001):
         ids = (np.arange(n) * 7919 % 50_257).astype("<u4")

@@ -158,7 +158,7 @@ class PieceModel:
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space mark that encoding puts first."""
         spelling = self.spelling
-        return b"".join([spelling[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+        return b"".join([spelling[i] for i in ids.tolist()]).removeprefix(b" ").decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -197,6 +197,33 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
     return source.mapInArrow(releasing(_encode_batches(model)), "key long, ids array<int>, restored boolean").withColumnRenamed("key", key)
 
 
+def _decode_batches(model: bytes):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = loaded(model)
+        for batch in batches:
+            texts = []
+            for row in batch.column(1):
+                if row.is_valid:
+                    ids = row.values.fill_null(-1).to_numpy()
+                    texts.append(pieces.decode(ids[(ids >= 0) & (ids < len(pieces.spelling))]))
+                else:
+                    texts.append(None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["key", "text"])
+
+    return decode
+
+
+def decode_pieces(coded: DataFrame, model: bytes, key: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """The ``text`` that the ids of every row spell.
+
+    Undoes ``encode_pieces``, and reads any stretch of its ids too: bytes of a character that the stretch cuts
+    apart become U+FFFD, and a space at its start goes. Null ids give a null text, no ids an empty one. Control pieces
+    and ids that the model lacks spell nothing. Repeated rows each give a row, an empty table none; other columns are not read.
+    """
+    source = coded.select(F.col(key).cast("long").alias("key"), F.col(ids).cast("array<int>").alias("ids"))
+    return source.mapInArrow(releasing(_decode_batches(model)), "key long, text string").withColumnRenamed("key", key)
+
+
 def model_bytes(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
     """A model file read where the job starts; its folder defaults to the environment variable TOKENIZER_DIR."""
     return (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
