@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -327,3 +331,26 @@ def test_a_failed_landing_is_not_logged_and_lands_again(spark, feed, tmp_path):
     assert [(r["batch_year"], r["batch_month"]) for r in ingest.read_log(spark, raw_root).collect()] == [(2024, 1)]
     landed = ingest.read_raw_zone(spark, raw_root, [(2024, 1, "v1")])["yellow_trips"]
     assert landed.count() == 21
+
+
+def test_writing_periods_holds_no_rows_in_memory(tmp_path):
+    """In a session of its own, whose event log tells how much memory each task asked for."""
+    (tmp_path / "log").mkdir()
+    script = """if True:
+        import sys
+        from pyspark.sql import SparkSession
+        from tripmart.sources import lake
+        folder = sys.argv[1]
+        spark = SparkSession.builder.master("local[1]").config(map={
+            "spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}/log",
+            "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false"}).getOrCreate()
+        trips = spark.range(1000).selectExpr("id", "2024 AS batch_year", "CAST(id % 40 AS int) AS batch_month")
+        lake.write_periods(trips.where("batch_month < 12"), f"{folder}/few")
+        lake.write_periods(trips, f"{folder}/many")  # more periods than files are kept open for
+        assert [lake.read_zone(spark, f"{folder}/{name}").distinct().count() for name in ("few", "many")] == [300, 1000]
+        spark.stop()
+    """
+    subprocess.run([sys.executable, "-c", script, str(tmp_path)], check=True, cwd=Path(lake.__file__).parents[2])
+    events = [json.loads(line) for log in (tmp_path / "log").iterdir() for line in log.read_text().splitlines()]
+    first = next(e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd")
+    assert first["Output Metrics"]["Records Written"] == 300 and first["Peak Execution Memory"] == 0

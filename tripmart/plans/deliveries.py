@@ -98,7 +98,7 @@ def add_delivery(processed: DataFrame, root: str) -> None:
         fresh = trips.subtract(stored.select(*PROCESSED_SCHEMA.names))
     else:
         fresh = trips.distinct()
-    features.enrich_trips(fresh).write.mode("append").partitionBy("batch_year", "batch_month").parquet(path)
+    lake.by_period(features.enrich_trips(fresh)).mode("append").parquet(path)
 
 
 def read_delivered_fact(spark: SparkSession, root: str) -> DataFrame:

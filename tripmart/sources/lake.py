@@ -19,13 +19,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schema import PERIOD
 
 ZONES = ("processed", "curated", "quarantine")
+# Periods whose files a task writes side by side.
+OPEN_PERIODS = "32"
 
 
 def zone_path(root: str, zone: str) -> str:
@@ -36,6 +38,19 @@ def period_path(path: str, year: int, month: int) -> str:
     return f"{path.rstrip('/')}/batch_year={int(year)}/batch_month={int(month)}"
 
 
+def by_period(df: DataFrame) -> DataFrameWriter:
+    """A writer of ``df`` by period whose tasks keep a file open for each of up to 32 periods.
+
+    Spark would otherwise sort all rows of a task by period first and hold them in memory for
+    it; now only rows of further periods are sorted. A limit that the session sets itself stands.
+    Ours stays set: taking it back could reach another write between its planning and its start.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    if conf.get(name, None) is None:
+        conf.set(name, OPEN_PERIODS)
+    return df.write.partitionBy(*PERIOD)
+
+
 def write_periods(df: DataFrame, path: str, periods: Iterable[tuple[int, int]] | None = None) -> None:
     """Replace the stored periods of ``df`` at ``path``; other periods stay as they are.
 
@@ -51,9 +66,7 @@ def write_periods(df: DataFrame, path: str, periods: Iterable[tuple[int, int]] |
     """
     written = Observation(f"periods_{uuid.uuid4().hex[:8]}")
     observed = df.observe(written, F.collect_set(F.struct(*PERIOD)).alias("periods"))
-    (observed.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PERIOD).parquet(path))
+    by_period(observed).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     present = {(r[0], r[1]) for r in (written.get.get("periods") or [])}
     emptied = sorted({(int(y), int(m)) for y, m in (periods or ())} - present)
     data_schema = T.StructType([f for f in df.schema.fields if f.name not in PERIOD])
