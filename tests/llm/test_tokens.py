@@ -26,6 +26,15 @@ def test_pieces_match_the_library():
         assert model.decode(ids) == text
 
 
+PUNCTUATED = "thonde, thonde. thonde!! (thonde) thonde,&&& thonde thonde's thonde,thonde .thonde\nthonde; été, été."
+
+
+def test_pieces_of_a_word_are_found_once_whatever_marks_follow_it():
+    pieces, library = PieceModel(model_bytes()), sentencepiece.SentencePieceProcessor(model_proto=model_bytes())
+    assert np.frombuffer(pieces.encode(PUNCTUATED), "<i4").tolist() == library.encode(PUNCTUATED)
+    assert {" thonde", " été"} <= set(pieces.memo) and not {" thonde,", " thonde.", " été,"} & set(pieces.memo)
+
+
 def test_search_commits_inside_long_words():
     model = PieceModel(model_bytes())
     for text in ("thentionwhat" * 500, "a" * 700, "zq" * 300 + "日本"):

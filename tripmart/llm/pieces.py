@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,7 +28,8 @@ from tripmart.llm.tables import read_table
 from tripmart.llm.texthash import releasing
 
 SPACE_MARK = "▁"
-MEMO_WORDS = 150_000
+MEMO_WORDS = 300_000
+LETTERS = "A-Za-zÀ-ɏ"
 MEMO_PAIRS = 300_000
 
 
@@ -66,7 +68,11 @@ class PieceModel:
         self.words_part = not any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in self.ids)
         # Characters that no piece holds part words too.
         alone = "\n" if not any("\n" in name for name in self.ids) else ""
-        self.parts = re.compile(f"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +")
+        # So do marks that stand behind a letter in no piece: a word is then the same part whatever mark follows it.
+        joined = {mark for name in self.ids for mark in re.findall(f"(?<=[{LETTERS}])[!-/:-@[-`{{-~]", name)}
+        marks = re.escape("".join(m for m in string.punctuation if m not in joined))
+        words = f" *[{LETTERS}]++(?![^ {alone}{marks}])|"
+        self.parts = re.compile(words + (f"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +"))
         self.follows: dict[str, dict[str, bool]] = defaultdict(dict)
         self.pairs = 0
         self.memo = Memo(lambda part: self._encode_part(part.replace(" ", SPACE_MARK)), MEMO_WORDS)
