@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tripmart.llm.memo import Memo
 from tripmart.llm.pieces import PieceModel, decode_pieces, encode_pieces, model_bytes
-from tripmart.llm.token_files import from_planes, read_token_digests, to_planes, tokenizer_text, write_token_chunks
+from tripmart.llm.token_files import WordEncoder, from_planes, read_token_digests, to_planes, tokenizer_text, write_token_chunks
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 
@@ -35,6 +36,14 @@ def test_pieces_of_a_word_are_found_once_whatever_marks_follow_it():
     assert {" thonde", " été"} <= set(pieces.memo) and not {" thonde,", " thonde.", " été,"} & set(pieces.memo)
 
 
+def test_ids_of_a_word_are_found_once_whatever_marks_follow_it():
+    words, searched = WordEncoder(tokenizer_text()), []
+    model = words.model
+    words.model = SimpleNamespace(tokenize=lambda word: searched.append(word) or model.tokenize(word))
+    assert np.frombuffer(words.encode(PUNCTUATED), "<u4").tolist() == words.tokenizer.encode(PUNCTUATED, add_special_tokens=False).ids
+    assert len(searched) == len(set(searched)) == 2
+
+
 def test_search_commits_inside_long_words():
     model = PieceModel(model_bytes())
     for text in ("thentionwhat" * 500, "a" * 700, "zq" * 300 + "日本"):

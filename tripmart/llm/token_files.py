@@ -41,8 +41,8 @@ MEMO_WORDS = 500_000
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(0x100, 0x200)))
 SPACE_LETTER = chr(BYTE_LETTERS[ord(" ")])
-# Latin letters, which the tokenizer's splitting step leaves together.
-LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Latin letters, which the tokenizer's splitting step leaves together, and the marks that it parts from them; an apostrophe may go with letters.
+LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@[-`{-~]*)")
 
 
 class WordEncoder:
@@ -57,6 +57,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = spell_specials
+        self.model = self.tokenizer.model
         self.specials = [] if spell_specials else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo = Memo(self._word, MEMO_WORDS)  # words behind a space as they are, those that begin a line behind a newline
         self.line_end = self._ids(["\n"])[0]
@@ -65,13 +66,14 @@ class WordEncoder:
         """Ids of a word behind a space, or of what follows a newline. Plain words skip the library's splitting step, which leaves them whole."""
         if word[0] == "\n":
             return self._ids([word[1:]])[0]
-        letters = word[:-1] if word[-1] in ",." else word
-        if not LATIN_WORD.fullmatch(letters):
+        plain = LATIN_WORD.fullmatch(word)
+        if not plain:
             return self._ids([" " + word])[0]
+        letters, marks = plain.groups()
+        if marks:
+            return self.memo[letters] + self.memo["\n" + marks]
         spelled = SPACE_LETTER + (letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS))
-        ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
-        if letters is not word:
-            ids.append(self.tokenizer.token_to_id(word[-1]))
+        ids = [t.id for t in self.model.tokenize(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
